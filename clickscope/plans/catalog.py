@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clickscope.plans import reports
+from clickscope.plans import reports, rows
 
 JOBS = {
     "ctr_by_group": reports.ctr_by_group,
@@ -32,4 +32,15 @@ JOBS = {
     "approx_distinct_counts": reports.approx_distinct_counts,
     "approx_group_size_quantiles": reports.approx_group_size_quantiles,
     "unseen_in_labelled": reports.unseen_in_labelled,
+    "time_parts": rows.time_parts,
+    "period_rollover": rows.period_rollover,
+    "clean_version": rows.clean_version,
+    "clean_brand": rows.clean_brand,
+    "clean_model": rows.clean_model,
+    "clean_device_columns": rows.clean_device_columns,
+    "rare_to_null": rows.rare_to_null,
+    "fill_sentinel": rows.fill_sentinel,
+    "flags_to_int": rows.flags_to_int,
+    "narrow_int16": rows.narrow_int16,
+    "device_cleaning_audit": rows.device_cleaning_audit,
 }
