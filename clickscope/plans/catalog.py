@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clickscope.plans import reports, rows
+from clickscope.plans import features, reports, rows
 
 JOBS = {
     "ctr_by_group": reports.ctr_by_group,
@@ -43,4 +43,13 @@ JOBS = {
     "flags_to_int": rows.flags_to_int,
     "narrow_int16": rows.narrow_int16,
     "device_cleaning_audit": rows.device_cleaning_audit,
+    "cross_features": features.cross_features,
+    "cross_cardinality": features.cross_cardinality,
+    "count_encode_gated": features.count_encode_gated,
+    "label_encode": features.label_encode,
+    "encoding_dictionary": features.encoding_dictionary,
+    "count_encode": features.count_encode,
+    "count_encode_pair": features.count_encode_pair,
+    "nunique_two_way": features.nunique_two_way,
+    "user_key_nunique": features.user_key_nunique,
 }
