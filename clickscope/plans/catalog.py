@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clickscope.plans import features, reports, rows
+from clickscope.plans import features, history, reports, rows
 
 JOBS = {
     "ctr_by_group": reports.ctr_by_group,
@@ -52,4 +52,8 @@ JOBS = {
     "count_encode_pair": features.count_encode_pair,
     "nunique_two_way": features.nunique_two_way,
     "user_key_nunique": features.user_key_nunique,
+    "historical_rate": history.historical_rate,
+    "historical_rate_exclude": history.historical_rate_exclude,
+    "historical_rate_table": history.historical_rate_table,
+    "daily_rate_upsert": history.daily_rate_upsert,
 }
