@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clickscope.plans import features, history, reports, rows
+from clickscope.plans import features, history, reports, rows, scoring, tags
 
 JOBS = {
     "ctr_by_group": reports.ctr_by_group,
@@ -56,4 +56,14 @@ JOBS = {
     "historical_rate_exclude": history.historical_rate_exclude,
     "historical_rate_table": history.historical_rate_table,
     "daily_rate_upsert": history.daily_rate_upsert,
+    "token_vocabulary": tags.token_vocabulary,
+    "token_counts": tags.token_counts,
+    "token_chi2": tags.token_chi2,
+    "token_select_percentile": tags.token_select_percentile,
+    "tag_token_ctr": tags.tag_token_ctr,
+    "ensemble_from_runs": scoring.ensemble_from_runs,
+    "logloss_from_runs": scoring.logloss_from_runs,
+    "test_score_summary": scoring.test_score_summary,
+    "score_coverage": scoring.score_coverage,
+    "stratified_folds": scoring.stratified_folds,
 }
