@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clickscope.plans import features, history, reports, rows, scoring, tags
+from clickscope.plans import features, history, ingest, reports, rows, scoring, streams, tags
 
 JOBS = {
     "ctr_by_group": reports.ctr_by_group,
@@ -66,4 +66,9 @@ JOBS = {
     "test_score_summary": scoring.test_score_summary,
     "score_coverage": scoring.score_coverage,
     "stratified_folds": scoring.stratified_folds,
+    "ingest_logs": ingest.ingest_logs,
+    "dedupe_impressions": ingest.dedupe_impressions,
+    "stream_dedupe_impressions": streams.stream_dedupe_impressions,
+    "stream_ctr_by_ad": streams.stream_ctr_by_ad,
+    "stream_historical_rate": streams.stream_historical_rate,
 }
