@@ -102,11 +102,12 @@ def count_name(group: Sequence[str]) -> str:
     return "count_" + "_".join(group)
 
 
-def count_encode(df: DataFrame, groups: Sequence[Sequence[str]]) -> DataFrame:
+def count_encode(df: DataFrame, groups: Sequence[Sequence[str]], min_distinct: int | None = None) -> DataFrame:
     """Add ``count_{group}``: rows of ``df`` sharing the row's value(s); null if any is null.
 
     Every group is counted in the same scan; the counts are joined back per
-    group, each lookup broadcast when its checked size allows.
+    group, each lookup broadcast when its checked size allows. With
+    ``min_distinct``, groups with at most that many distinct values get no column.
     """
     names = [count_name(g) for g in groups]
     keyed = df.withColumns({f"_k_{n}": group_text(df, g) for n, g in zip(names, groups)})
@@ -114,6 +115,9 @@ def count_encode(df: DataFrame, groups: Sequence[Sequence[str]]) -> DataFrame:
     sizes = {r["column"]: r["n"] for r in counts.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
     out = keyed
     for n in names:
+        if min_distinct is not None and sizes.get(f"_k_{n}", 0) <= min_distinct:
+            out = out.drop(f"_k_{n}")
+            continue
         look = counts.where(F.col("column") == f"_k_{n}").select(
             F.col("value").alias(f"_v_{n}"), F.col("count").cast("bigint").alias(n))
         out = attach(out, look, F.col(f"_k_{n}") == F.col(f"_v_{n}"), "left",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clickscope.plans import features, history, ingest, reports, rows, scoring, streams, tags
+from clickscope.plans import features, history, ingest, model, reports, rows, scoring, streams, tags
 
 JOBS = {
     "ctr_by_group": reports.ctr_by_group,
@@ -71,4 +71,8 @@ JOBS = {
     "stream_dedupe_impressions": streams.stream_dedupe_impressions,
     "stream_ctr_by_ad": streams.stream_ctr_by_ad,
     "stream_historical_rate": streams.stream_historical_rate,
+    "build_feature_table": model.build_feature_table,
+    "assemble_features": model.assemble_features,
+    "train_fold_models": model.train_fold_models,
+    "train_score_submission": model.train_score_submission,
 }
