@@ -9,6 +9,7 @@ joined back to the rows, broadcast when its checked size allows.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,8 @@ LABEL_COLUMNS = ["city", "province", "make", "model", "osv", "os", "adid", "adve
                  "advert_industry_inner", "campaign_id", "creative_id", "app_cate_id", "app_id",
                  "inner_slot_id", "advert_name"]
 
+log = logging.getLogger(__name__)
+
 # Separator between the parts of a composite key; it does not occur in the data.
 KEY_SEP = "\u0001"
 
@@ -99,7 +102,8 @@ def group_text(df: DataFrame, group: Sequence[str]) -> Column:
 
 
 def count_name(group: Sequence[str]) -> str:
-    return "count_" + "_".join(group)
+    """``count_`` + the joined column names, without any ``add_`` marker."""
+    return ("count_" + "_".join(group)).replace("add_", "")
 
 
 def count_encode(df: DataFrame, groups: Sequence[Sequence[str]], min_distinct: int | None = None) -> DataFrame:
@@ -109,7 +113,17 @@ def count_encode(df: DataFrame, groups: Sequence[Sequence[str]], min_distinct: i
     group, each lookup broadcast when its checked size allows. With
     ``min_distinct``, groups with at most that many distinct values get no column.
     """
+    valid = []
+    for g in groups:
+        if len(set(g)) != len(g):
+            log.warning("count encoding skipped: %s names a column twice", list(g))
+        else:
+            valid.append(list(g))
+    groups = valid
+    if not groups:
+        return df
     names = [count_name(g) for g in groups]
+    df = df.drop(*[n for n in names if n in df.columns])
     keyed = df.withColumns({f"_k_{n}": group_text(df, g) for n, g in zip(names, groups)})
     counts, _ = prepare(value_counts_long(keyed, [f"_k_{n}" for n in names]))
     sizes = {r["column"]: r["n"] for r in counts.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}

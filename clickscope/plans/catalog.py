@@ -75,4 +75,7 @@ JOBS = {
     "assemble_features": model.assemble_features,
     "train_fold_models": model.train_fold_models,
     "train_score_submission": model.train_score_submission,
+    "tag_drift": tags.tag_drift,
+    "ctr_by_brand": reports.ctr_by_brand,
+    "fold_label_balance": scoring.fold_label_balance,
 }

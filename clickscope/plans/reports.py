@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickscope.functions.device import brand
 from clickscope.functions.timecols import hour_segment, local_hour
 from clickscope.operators import contingency, groups, profile
 from clickscope.operators.logs import dedupe_labelled, stack_logs
@@ -225,3 +226,13 @@ def unseen_in_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.unseen_in_labelled(impressions(spark, data_dir).select(*UNSEEN_COLUMNS),
                                       impressions_test(spark, data_dir).select(*UNSEEN_COLUMNS),
                                       UNSEEN_COLUMNS)
+
+
+def ctr_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, clicks and click rate per cleaned brand in the labelled log (missing make as null)."""
+    imp = dedupe_labelled(impressions(spark, data_dir), ["make", "click"])
+    branded = imp.select(brand("make").alias("brand"), "click")
+    return (branded.groupBy("brand").agg(F.count(F.lit(1)).alias("n"),
+                                         F.sum(F.when(F.col("click") == 1, 1).otherwise(0))
+                                         .cast("bigint").alias("clicks"))
+            .withColumn("ctr", F.col("clicks") / F.col("n")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickscope.operators import scores
 from clickscope.operators.logs import dedupe_labelled
@@ -35,3 +36,12 @@ def stratified_folds(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
     """Five folds of the labelled log, balanced within each click class and repeatable."""
     labelled = dedupe_labelled(impressions(spark, data_dir), ["click"])
     return scores.stratified_folds(labelled, k, seed)
+
+
+def fold_label_balance(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 1024) -> DataFrame:
+    """Rows, clicks and click share per fold, to check the stratified assignment."""
+    folds = stratified_folds(spark, data_dir, k, seed)
+    return folds.groupBy("fold").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.when(F.col("click") == 1, 1).otherwise(0)).cast("bigint").alias("clicks"),
+        F.avg((F.col("click") == 1).cast("double")).alias("click_share"))

@@ -41,3 +41,11 @@ def token_select_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_token_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, clicks and click rate of impressions carrying each tag."""
     return tokens.tag_rates(labelled_tags(spark, data_dir)).select("token", "rows", "clicks", "ctr")
+
+
+def tag_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log: rows with tags, rows carrying a tag absent from the labelled vocabulary,
+    and tag occurrences outside it — how far the unlabelled day's tags drift."""
+    vocab = tokens.vocabulary(labelled_tags(spark, data_dir))
+    rows = both_logs(spark, data_dir, ["user_tags"])
+    return tokens.vocabulary_drift(rows, vocab, KEY)

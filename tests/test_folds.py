@@ -26,3 +26,11 @@ def test_folds_repeat_and_do_not_depend_on_partitioning(spark):
     c = {r[0]: r[2] for r in stratified_folds(df, seed=7).collect()}
     assert a == b and a != c
     assert stratified_folds(df).where(F.col("fold").isNull()).count() == 0
+
+
+def test_fold_label_balance_adds_up(spark, sf001):
+    bal = scoring.fold_label_balance(spark, sf001).collect()
+    labelled = spark.read.parquet(f"{sf001}/impressions.parquet").dropDuplicates(["instance_id"])
+    assert sum(r["rows"] for r in bal) == labelled.count()
+    assert sum(r["clicks"] for r in bal) == labelled.where("click = 1").count()
+    assert max(r["rows"] for r in bal) - min(r["rows"] for r in bal) <= 2

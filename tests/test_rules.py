@@ -88,3 +88,17 @@ def test_chi2_upper_tail():
     assert chi2_sf_value(8.2338, 2) == pytest.approx(0.016295, abs=2e-6)
     assert chi2_sf_value(0.0, 3) == 1.0
     assert chi2_sf_value(5000.0, 4000) == pytest.approx(2.1e-24, rel=0.5)
+
+
+def test_count_encoding_guards(spark):
+    from clickscope.operators.encoding import count_encode, count_name
+
+    df = spark.createDataFrame([(1, "a", "x"), (2, "a", None), (3, "b", "x"), (4, None, "y")],
+                               "id int, k string, add_v string")
+    assert count_name(["k", "add_v"]) == "count_k_v"
+    assert count_encode(df, [["k", "k"]]).columns == df.columns
+    out = count_encode(df.withColumn("count_k", F.lit(-5)), [["k"], ["k", "add_v"]])
+    got = {r["id"]: (r["count_k"], r["count_k_v"]) for r in out.collect()}
+    assert got == {1: (2, 1), 2: (2, None), 3: (1, 1), 4: (None, None)}
+    total = out.agg(F.sum("count_k")).first()[0]
+    assert total == 2 * 2 + 1 * 1
