@@ -204,40 +204,50 @@ def two_way_lookup(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
     return forward.unionByName(backward)
 
 
+def _two_way_features(pairs: Sequence[tuple[str, str]]) -> dict[str, list[str]]:
+    """Feature names grouped by the column whose value keys them."""
+    by_key: dict[str, list[str]] = {}
+    for a, b in pairs:
+        by_key.setdefault(a, []).append(f"{a}_{b}_nuq_num")
+        by_key.setdefault(b, []).append(f"{b}_{a}_nuq_num")
+    return by_key
+
+
+def attach_two_way(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Wide form: add both distinct-partner counts of every pair as columns.
+
+    Features keyed by the same column are pivoted into one lookup row per key
+    value, so each key column costs one join however many features it keys.
+    """
+    lookup, _ = prepare(two_way_lookup(df, pairs))
+    sizes = {r["feature"]: r["n"] for r in
+             lookup.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
+    out = df
+    for key_col, names in _two_way_features(pairs).items():
+        wide = (lookup.where(F.col("feature").isin(names)).groupBy(F.col("key").alias(f"_k_{key_col}"))
+                .pivot("feature", names).agg(F.first("value")))
+        wide = wide.select(f"_k_{key_col}", *[F.col(n).cast("bigint") for n in names])
+        # Every key value with a non-null key has a row for each of its features.
+        n_keys = max(sizes.get(n, 0) for n in names)
+        text = value_text(key_col, df.schema[key_col].dataType, null_text=None)
+        out = attach(out, wide, text == F.col(f"_k_{key_col}"), "left", rows=n_keys).drop(f"_k_{key_col}")
+    return out
+
+
 def nunique_two_way(df: DataFrame, pairs: Sequence[tuple[str, str]],
                     keys: Sequence[str] = ("instance_id", "is_train")) -> DataFrame:
     """Long form: per input row and feature, the two-way distinct-partner count.
 
     The value is null when the row's own key value is null.
     """
-    lookup, n_lookup = prepare(two_way_lookup(df, pairs))
-    texts = {c: value_text(c, df.schema[c].dataType, null_text=None) for p in pairs for c in p}
-    structs = []
-    for a, b in pairs:
-        structs.append(F.struct(F.lit(f"{a}_{b}_nuq_num").alias("feature"), texts[a].alias("key")))
-        structs.append(F.struct(F.lit(f"{b}_{a}_nuq_num").alias("feature"), texts[b].alias("key")))
-    long = df.select(*keys, F.inline(F.array(*structs)))
-    joined = attach(long, lookup, ["feature", "key"], "left", rows=n_lookup)
-    return joined.select(*keys, "feature", F.col("value").cast("bigint").alias("value"))
+    cols = sorted({c for p in pairs for c in p})
+    wide = attach_two_way(df.select(*keys, *cols), pairs)
+    names = [n for group in _two_way_features(pairs).values() for n in group]
+    pairs_out = F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).alias("value")) for n in names])
+    return wide.select(*keys, F.inline(pairs_out))
 
 
 def user_key(df: DataFrame, parts: Sequence[str] = ("model", "make", "city", "province", "user_tags"),
              out: str = "user_id") -> DataFrame:
     """Composite user key: the parts concatenated without separator, null as '-1'."""
     return df.withColumn(out, F.concat(*[F.coalesce(F.col(p).cast("string"), F.lit("-1")) for p in parts]))
-
-
-def attach_two_way(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Wide form: add both distinct-partner counts of every pair as columns."""
-    lookup, _ = prepare(two_way_lookup(df, pairs))
-    sizes = {r["feature"]: r["n"] for r in
-             lookup.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
-    out = df
-    for a, b in pairs:
-        for key_col, name in ((a, f"{a}_{b}_nuq_num"), (b, f"{b}_{a}_nuq_num")):
-            look = lookup.where(F.col("feature") == name).select(
-                F.col("key").alias(f"_k_{name}"), F.col("value").cast("bigint").alias(name))
-            text = value_text(key_col, df.schema[key_col].dataType, null_text=None)
-            out = attach(out, look, text == F.col(f"_k_{name}"), "left",
-                         rows=sizes.get(name, 0)).drop(f"_k_{name}")
-    return out

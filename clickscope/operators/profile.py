@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickscope.functions.timecols import local_date
 from clickscope.operators.reshape import non_null_count, unpivot
@@ -120,21 +121,31 @@ def distinct_values(dfs: Sequence[DataFrame], column: str) -> DataFrame:
     return stacked.distinct()
 
 
-def approx_distinct_counts(df: DataFrame, columns: Sequence[str], rsd: float = 0.01,
+def approx_distinct_counts(df: DataFrame, columns: Sequence[str], lg_k: int = 14,
                            exact_below: int = 1500) -> DataFrame:
     """Estimated distinct non-null values per column, exact for small cardinalities.
 
-    Pass 1 merges fixed-size HyperLogLog++ sketches (no values shuffled). Columns
-    estimated below ``exact_below`` are then counted exactly in a second pass,
-    which is cheap because their values are few.
+    Pass 1 merges fixed-size HyperLogLog sketches (2^lg_k buckets, about
+    0.8 % standard error at 14); no values are shuffled. Columns estimated
+    below ``exact_below`` are then counted exactly in a second pass, which is
+    cheap because their values are few.
     """
     spark = df.sparkSession
-    est = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in columns]).first()
+    sketchable = (T.IntegerType, T.LongType, T.StringType)
+
+    def sketch_input(c):
+        col = F.col(c)
+        return col if isinstance(df.schema[c].dataType, sketchable) else col.cast("string")
+
+    est = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(c), lg_k)).alias(c)
+                   for c in columns]).first()
     small = [c for c in columns if est[c] <= exact_below]
     exact = {}
     if small:
-        row = df.agg(*[F.count_distinct(c).alias(c) for c in small]).first()
-        exact = {c: row[c] for c in small}
+        counted = (unpivot(df, small).where(F.col("value").isNotNull()).distinct()
+                   .groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect())
+        exact = {c: 0 for c in small}
+        exact.update({r["column"]: r["n"] for r in counted})
     rows = [(c, float(exact.get(c, est[c]))) for c in columns]
     return spark.createDataFrame(rows, "column string, n_distinct_approx double")
 

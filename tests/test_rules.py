@@ -102,3 +102,22 @@ def test_count_encoding_guards(spark):
     assert got == {1: (2, 1), 2: (2, None), 3: (1, 1), 4: (None, None)}
     total = out.agg(F.sum("count_k")).first()[0]
     assert total == 2 * 2 + 1 * 1
+
+
+def test_approx_distinct_counts_within_five_percent(spark, sf001):
+    from clickscope.plans.reports import approx_distinct_counts
+    from clickscope.operators.logs import stack_logs
+    from clickscope.operators.reshape import unpivot
+    from clickscope.sources.logs import SHARED_COLUMNS
+
+    got = {r["column"]: r["n_distinct_approx"] for r in approx_distinct_counts(spark, sf001).collect()}
+    imp = spark.read.parquet(f"{sf001}/impressions.parquet")
+    test = spark.read.parquet(f"{sf001}/impressions_test.parquet")
+    both = stack_logs(imp, test, SHARED_COLUMNS, dedupe=False)
+    exact = {r["column"]: r["count"] for r in unpivot(both, SHARED_COLUMNS).where("value is not null")
+             .distinct().groupBy("column").count().collect()}
+    for c in SHARED_COLUMNS:
+        if exact[c] <= 1000:
+            assert got[c] == exact[c], c
+        else:
+            assert abs(got[c] - exact[c]) <= 0.05 * exact[c], c
