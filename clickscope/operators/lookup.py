@@ -1,22 +1,27 @@
 """Attaching a small per-key table (counts, codes, rates) to every row.
 
 The lookup is materialised once in the shared checkpoint folder, so its
-inputs are scanned once and its lineage is cut. Its row count then decides
-the join: up to ``broadcast_rows`` rows it is broadcast and the large side is
-not shuffled at all; above that, a shuffle join runs and adaptive execution
-splits skewed partitions of the large side.
+inputs are scanned once and its lineage is cut. Its checked size then decides
+the join: when its row count times its row width stays under a byte limit it
+is broadcast and the large side is not shuffled at all; above that, a shuffle
+join runs and adaptive execution splits skewed partitions of the large side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickscope.session import materialize
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Session setting that overrides the broadcast limit (bytes).
+BROADCAST_BYTES_CONF = "spark.clickscope.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
+# Width assumed per text value; key texts here are ids, codes and short strings.
+TEXT_WIDTH = 48
 
 
 def prepare(lookup: DataFrame) -> tuple[DataFrame, int]:
@@ -25,13 +30,38 @@ def prepare(lookup: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
-def attach(df: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left",
-           broadcast_rows: int = DEFAULT_BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
-    """Join ``lookup`` to ``df``, broadcasting it only when its size is checked small.
+def _width(dtype: T.DataType) -> int:
+    if isinstance(dtype, (T.StringType, T.BinaryType)):
+        return TEXT_WIDTH
+    if isinstance(dtype, (T.LongType, T.DoubleType, T.TimestampType, T.TimestampNTZType)):
+        return 8
+    if isinstance(dtype, (T.IntegerType, T.FloatType, T.DateType)):
+        return 4
+    if isinstance(dtype, T.ShortType):
+        return 2
+    if isinstance(dtype, (T.ByteType, T.BooleanType)):
+        return 1
+    return 16
+
+
+def row_width(df: DataFrame) -> int:
+    """Estimated bytes per row from the schema (texts at ``TEXT_WIDTH``)."""
+    return 8 + sum(_width(f.dataType) for f in df.schema.fields)
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get(BROADCAST_BYTES_CONF, None)
+    return int(value) if value else DEFAULT_BROADCAST_BYTES
+
+
+def attach(df: DataFrame, lookup: DataFrame, on: str | Sequence[str] | Column, how: str = "left",
+           rows: int | None = None, limit_bytes: int | None = None) -> DataFrame:
+    """Join ``lookup`` to ``df``, broadcasting it only when its checked size is small.
 
     Pass ``rows`` when ``lookup`` is already materialised and counted.
     """
     if rows is None:
         lookup, rows = prepare(lookup)
-    side = F.broadcast(lookup) if rows <= broadcast_rows else lookup
+    limit = limit_bytes if limit_bytes is not None else broadcast_limit(df)
+    side = F.broadcast(lookup) if rows * row_width(lookup) <= limit else lookup
     return df.join(side, on, how)

@@ -121,3 +121,15 @@ def test_approx_distinct_counts_within_five_percent(spark, sf001):
             assert got[c] == exact[c], c
         else:
             assert abs(got[c] - exact[c]) <= 0.05 * exact[c], c
+
+
+def test_attach_broadcasts_only_small_lookups(spark):
+    from clickscope.operators.lookup import attach
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    look = spark.range(10).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    hinted = attach(big, look, "k", rows=10)._jdf.queryExecution().analyzed().toString().lower()
+    plain = attach(big, look, "k", rows=10, limit_bytes=1)._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" in hinted and "broadcast" not in plain
+    got = {r["k"]: r["v"] for r in attach(big, look, "k", rows=10, limit_bytes=1).collect()}
+    assert got[4] == 8 and got[500] is None
