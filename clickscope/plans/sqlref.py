@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what some jobs return.
+"""SQL (DuckDB dialect) that states what some jobs return.
 
 Each ``sql/<job>.sql`` file computes the job's result directly over the raw
 tables, registered as views named ``impressions``, ``impressions_test`` and
@@ -13,7 +13,7 @@ SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
 def available() -> list[str]:
-    """Names of jobs with a reference query."""
+    """Names of jobs with an SQL statement of their result."""
     return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
 
 

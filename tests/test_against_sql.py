@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as that SQL."""
+"""Every job that has an SQL statement of its result returns the same rows as that SQL."""
 
 import pytest
 
@@ -10,14 +10,14 @@ NAMES = [n for n in sqlref.available() if n in JOBS]
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_its_sql(spark, sf001, name):
     got = JOBS[name](spark, sf001)
     want = duck(sf001).execute(sqlref.load(name)).fetchdf()
     assert_same_rows(got, want)
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_job_matches_its_sql_on_odd_rows(spark, odd_dir, name):
     got = JOBS[name](spark, odd_dir)
     want = duck(odd_dir).execute(sqlref.load(name)).fetchdf()
     assert_same_rows(got, want)
