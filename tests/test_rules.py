@@ -133,3 +133,50 @@ def test_attach_broadcasts_only_small_lookups(spark):
     assert "broadcast" in hinted and "broadcast" not in plain
     got = {r["k"]: r["v"] for r in attach(big, look, "k", rows=10, limit_bytes=1).collect()}
     assert got[4] == 8 and got[500] is None
+
+
+def test_chi2_contingency_hand_table(spark):
+    from clickscope.operators.contingency import chi2_contingency
+
+    def rows(cells):
+        return [(v, y) for v, (n0, n1) in cells.items() for y, n in ((0, n0), (1, n1)) for _ in range(n)]
+
+    two = spark.createDataFrame(rows({"a": (10, 20), "b": (30, 15)}), "v string, click int")
+    r = chi2_contingency(two, ["v"], yates=False).first()
+    assert r["statistic"] == pytest.approx(8.0357, abs=1e-4) and r["dof"] == 1
+    assert r["p_value"] == pytest.approx(0.004586, abs=2e-6)
+    # With one degree of freedom each |o - e| is first reduced by 0.5.
+    corrected = chi2_contingency(two, ["v"]).first()["statistic"]
+    expected = {"a": (16.0, 14.0), "b": (24.0, 21.0)}
+    observed = {"a": (10, 20), "b": (30, 15)}
+    by_hand = sum((abs(o - e) - 0.5) ** 2 / e for k in observed for o, e in zip(observed[k], expected[k]))
+    assert corrected == pytest.approx(by_hand, rel=1e-12)
+    three = spark.createDataFrame(rows({"a": (10, 20), "b": (30, 15), "c": (8, 9), None: (3, 3)}),
+                                  "v string, click int")
+    r = chi2_contingency(three, ["v"]).first()
+    assert r["n_values"] == 3 and r["dof"] == 2
+    assert r["statistic"] == pytest.approx(8.2338, abs=1e-4)
+    assert r["p_value"] == pytest.approx(0.016295, abs=2e-6)
+    one = spark.createDataFrame(rows({"a": (3, 4)}), "v string, click int")
+    r = chi2_contingency(one, ["v"]).first()
+    assert r["statistic"] is None and r["p_value"] is None and r["dof"] == 0
+
+
+def test_group_size_quantiles_within_rank_error(spark, sf001):
+    import math
+
+    from clickscope.plans.reports import QUANTILE_KEYS, approx_group_size_quantiles
+
+    got = {r["key_column"]: r for r in approx_group_size_quantiles(spark, sf001).collect()}
+    imp = spark.read.parquet(f"{sf001}/impressions.parquet").dropDuplicates(["instance_id"])
+    test = spark.read.parquet(f"{sf001}/impressions_test.parquet")
+    both = imp.drop("click").unionByName(test)
+    for k in QUANTILE_KEYS:
+        sizes = sorted(r[1] for r in both.where(F.col(k).isNotNull()).groupBy(k).count().collect())
+        g = len(sizes)
+        assert got[k]["groups"] == g
+        for q, name in ((0.5, "q50"), (0.9, "q90"), (0.99, "q99")):
+            target = math.ceil(q * g)
+            value = got[k][name]
+            ranks = [i + 1 for i, s in enumerate(sizes) if s == value]
+            assert ranks and min(abs(rk - target) for rk in ranks) <= 0.01 * g + 1e-9, (k, name)
