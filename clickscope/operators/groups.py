@@ -58,19 +58,27 @@ def size_frequency(df: DataFrame, key: str) -> DataFrame:
     return group_sizes(df, key).groupBy("size").agg(F.count(F.lit(1)).alias("n_groups"))
 
 
+def describe(values: DataFrame, value_col: str) -> DataFrame:
+    """Count, mean, sample deviation, extremes and interpolated quartiles of a column.
+
+    Quartiles interpolate linearly between sorted values at position q (n - 1);
+    the deviation is null for fewer than two values.
+    """
+    q = F.percentile(F.col(value_col), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    return (values.agg(F.count(value_col).alias("n"), F.avg(value_col).alias("mean"),
+                       F.stddev_samp(value_col).alias("sd"), F.min(value_col).alias("min"),
+                       q.alias("q"), F.max(value_col).alias("max"))
+            .select("n", "mean", "sd", "min", F.col("q")[0].alias("q25"),
+                    F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max"))
+
+
 def size_summary(df: DataFrame, key: str) -> DataFrame:
-    """Count, mean, sample deviation, extremes and interpolated quartiles of group sizes.
+    """``describe`` of the group sizes of ``key``, with ``groups`` for the count.
 
     The exact percentile keeps one counter per distinct size, and there are at
     most sqrt(2 x rows) distinct sizes, so its buffer stays small.
     """
-    q = F.percentile(F.col("size"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (group_sizes(df, key)
-            .agg(F.count(F.lit(1)).alias("groups"), F.avg("size").alias("mean"),
-                 F.stddev_samp("size").alias("sd"), F.min("size").alias("min"),
-                 q.alias("q"), F.max("size").alias("max"))
-            .select("groups", "mean", "sd", "min", F.col("q")[0].alias("q25"),
-                    F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max"))
+    return describe(group_sizes(df, key), "size").withColumnRenamed("n", "groups")
 
 
 def histogram(values: DataFrame, value_col: str, bins: int = 40) -> DataFrame:
