@@ -18,6 +18,12 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Shuffle partitions are sized at run time: adaptive execution merges small
+    # ones towards this size and splits skewed ones above it.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    # Input splits of the Parquet logs.
+    "spark.sql.files.maxPartitionBytes": "256m",
 }
 
 
