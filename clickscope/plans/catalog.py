@@ -78,4 +78,7 @@ JOBS = {
     "tag_drift": tags.tag_drift,
     "ctr_by_brand": reports.ctr_by_brand,
     "fold_label_balance": scoring.fold_label_balance,
+    "ctr_by_hour_and_ad": reports.ctr_by_hour_and_ad,
+    "ctr_by_os_version": reports.ctr_by_os_version,
+    "score_calibration": scoring.score_calibration,
 }

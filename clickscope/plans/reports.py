@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clickscope.functions.device import brand
 from clickscope.functions.timecols import hour_segment, local_hour
 from clickscope.operators import contingency, groups, profile
+from clickscope.operators.cleaning import clean_version
 from clickscope.operators.logs import dedupe_labelled, stack_logs
 from clickscope.plans.common import impressions, impressions_test
 from clickscope.sources.logs import SHARED_COLUMNS
@@ -236,3 +237,25 @@ def ctr_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
                                          F.sum(F.when(F.col("click") == 1, 1).otherwise(0))
                                          .cast("bigint").alias("clicks"))
             .withColumn("ctr", F.col("clicks") / F.col("n")))
+
+
+def ctr_by_hour_and_ad(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, clicks and click rate per ad and local hour of day, for delivery-time reports."""
+    imp = dedupe_labelled(impressions(spark, data_dir), ["adid", "time", "click"])
+    hourly = imp.select("adid", local_hour("time").alias("hour"), "click")
+    return groups.pair_rate(hourly, "adid", "hour").select("adid", "hour", "n", "clicks", "ctr")
+
+
+def ctr_by_os_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, clicks and click rate per cleaned OS version in the labelled log.
+
+    The version rule suppresses values held by at most two rows of both logs,
+    so the rare-value counts come from the stacked logs; only the labelled
+    rows are then grouped.
+    """
+    both = stack_logs(impressions(spark, data_dir), impressions_test(spark, data_dir), ["osv", "click"])
+    cleaned = clean_version(both, "osv", "osv_clean").where(F.col("is_train"))
+    rates = cleaned.groupBy(F.col("osv_clean").alias("osv")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(F.col("click") == 1, 1).otherwise(0)).cast("bigint").alias("clicks"))
+    return rates.withColumn("ctr", F.col("clicks") / F.col("n"))

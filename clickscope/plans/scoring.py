@@ -45,3 +45,9 @@ def fold_label_balance(spark: SparkSession, data_dir: str, k: int = 5, seed: int
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.when(F.col("click") == 1, 1).otherwise(0)).cast("bigint").alias("clicks"),
         F.avg((F.col("click") == 1).cast("double")).alias("click_share"))
+
+
+def score_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Mean predicted score against observed click share per score decile of each run's validation scores."""
+    labels = dedupe_labelled(impressions(spark, data_dir), ["click"])
+    return scores.calibration(score_runs(spark, data_dir), labels, bins)
