@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickscope.operators.lookup import attach
 from clickscope.session import materialize
 
 
@@ -38,8 +39,9 @@ def rank_within(df: DataFrame, group_col: str | None, order_cols: Sequence[str],
                            .alias("_offset"))
     glob = placed.join(F.broadcast(offsets), "_pid").withColumn("_global", F.col("_offset") + F.col("_pos"))
     if group_col:
+        # One row per group; broadcast only when its checked size allows.
         firsts = glob.groupBy(group_col).agg(F.min("_global").alias("_first"))
-        ranked = glob.join(F.broadcast(firsts), group_col)
+        ranked = attach(glob, firsts, group_col, "inner")
     else:
         ranked = glob.withColumn("_first", F.lit(0).cast("bigint"))
     return ranked.withColumn(out, F.col("_global") - F.col("_first")).drop(
