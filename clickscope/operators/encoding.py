@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickscope.functions.text import value_text
-from clickscope.operators.lookup import attach, prepare
+from clickscope.operators.lookup import attach, prepare_parts
 from clickscope.operators.ranking import rank_within
 from clickscope.operators.reshape import unpivot
 
@@ -80,14 +80,14 @@ def count_encode_gated(df: DataFrame, keys: Sequence[str] = ("instance_id", "is_
     """
     crossed = df.select(*keys, *[e.alias(n) for n, e in cross_exprs(df, left, right).items()])
     names = [c for c in crossed.columns if c not in keys]
-    counts, n_counts = prepare(value_counts_long(crossed, names))
-    cardinality = counts.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()
-    gated = sorted(r["column"] for r in cardinality if r["n"] > min_distinct)
+    counts, sizes = prepare_parts(value_counts_long(crossed, names), "column")
+    gated = sorted(c for c, n in sizes.items() if n > min_distinct)
     if not gated:
         return crossed.select(*keys, F.lit(None).cast("string").alias("feature"),
                               F.lit(None).cast("bigint").alias("count")).limit(0)
     long = unpivot(crossed, gated, keep=keys)
-    joined = attach(long, counts, ["column", "value"], "inner", rows=n_counts)
+    joined = attach(long, counts.where(F.col("column").isin(gated)), ["column", "value"], "inner",
+                    rows=sum(sizes[c] for c in gated))
     return joined.select(*keys, F.concat(F.lit("count_"), F.col("column")).alias("feature"),
                          F.col("count").cast("bigint"))
 
@@ -106,8 +106,10 @@ def count_name(group: Sequence[str]) -> str:
     return ("count_" + "_".join(group)).replace("add_", "")
 
 
-def count_encode(df: DataFrame, groups: Sequence[Sequence[str]], min_distinct: int | None = None) -> DataFrame:
-    """Add ``count_{group}``: rows of ``df`` sharing the row's value(s); null if any is null.
+def count_encode(df: DataFrame, groups: Sequence[Sequence[str]], min_distinct: int | None = None,
+                 source: DataFrame | None = None) -> DataFrame:
+    """Add ``count_{group}``: rows of ``source`` (default ``df``) sharing the row's
+    value(s); null if any is null.
 
     Every group is counted in the same scan; the counts are joined back per
     group, each lookup broadcast when its checked size allows. With
@@ -125,8 +127,9 @@ def count_encode(df: DataFrame, groups: Sequence[Sequence[str]], min_distinct: i
     names = [count_name(g) for g in groups]
     df = df.drop(*[n for n in names if n in df.columns])
     keyed = df.withColumns({f"_k_{n}": group_text(df, g) for n, g in zip(names, groups)})
-    counts, _ = prepare(value_counts_long(keyed, [f"_k_{n}" for n in names]))
-    sizes = {r["column"]: r["n"] for r in counts.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counted = keyed if source is None else source.withColumns(
+        {f"_k_{n}": group_text(source, g) for n, g in zip(names, groups)})
+    counts, sizes = prepare_parts(value_counts_long(counted, [f"_k_{n}" for n in names]), "column")
     out = keyed
     for n in names:
         if min_distinct is not None and sizes.get(f"_k_{n}", 0) <= min_distinct:
@@ -163,9 +166,7 @@ def label_dictionary(df: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> D
 def apply_dictionary(df: DataFrame, dictionary: DataFrame, columns: Sequence[str],
                      suffix: str = "_code") -> DataFrame:
     """Add ``{c}{suffix}`` for each column from a (column, value, code) dictionary."""
-    dictionary, _ = prepare(dictionary)
-    sizes = {r["column"]: r["n"] for r in
-             dictionary.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    dictionary, sizes = prepare_parts(dictionary, "column")
     out = df
     for c in columns:
         look = dictionary.where(F.col("column") == c).select(
@@ -213,15 +214,15 @@ def _two_way_features(pairs: Sequence[tuple[str, str]]) -> dict[str, list[str]]:
     return by_key
 
 
-def attach_two_way(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Wide form: add both distinct-partner counts of every pair as columns.
+def attach_two_way(df: DataFrame, pairs: Sequence[tuple[str, str]],
+                   source: DataFrame | None = None) -> DataFrame:
+    """Wide form: add both distinct-partner counts of every pair as columns,
+    counted over ``source`` (default ``df``).
 
     Features keyed by the same column are pivoted into one lookup row per key
     value, so each key column costs one join however many features it keys.
     """
-    lookup, _ = prepare(two_way_lookup(df, pairs))
-    sizes = {r["feature"]: r["n"] for r in
-             lookup.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
+    lookup, sizes = prepare_parts(two_way_lookup(df if source is None else source, pairs), "feature")
     out = df
     for key_col, names in _two_way_features(pairs).items():
         wide = (lookup.where(F.col("feature").isin(names)).groupBy(F.col("key").alias(f"_k_{key_col}"))

@@ -1,7 +1,9 @@
 """Attaching a small per-key table (counts, codes, rates) to every row.
 
 The lookup is materialised once in the shared checkpoint folder, so its
-inputs are scanned once and its lineage is cut. Its checked size then decides
+inputs are scanned once and its lineage is cut; a long table holding many
+features is written partitioned by feature name, so each join reads only
+its own part. Its checked size then decides
 the join: when its row count times its row width stays under a byte limit it
 is broadcast and the large side is not shuffled at all; above that, a shuffle
 join runs and adaptive execution splits skewed partitions of the large side.
@@ -15,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickscope.session import materialize
+from clickscope.session import materialize, scratch_path
 
 # Session setting that overrides the broadcast limit (bytes).
 BROADCAST_BYTES_CONF = "spark.clickscope.broadcastBytes"
@@ -30,6 +32,22 @@ def prepare(lookup: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
+def prepare_parts(lookup: DataFrame, by: str) -> tuple[DataFrame, dict[str, int]]:
+    """Write a long lookup table (many features, one text column ``by`` naming
+    the feature) as Parquet partitioned by ``by`` below the shared folder.
+
+    Returns the stored table and the row count of each part. A join that
+    filters on ``by`` reads only its own part (partition pruning), so
+    attaching many features from one table does not rescan it per feature.
+    """
+    spark = lookup.sparkSession
+    path = scratch_path(spark, "lookup")
+    lookup.write.partitionBy(by).parquet(path)
+    stored = spark.read.schema(lookup.schema).parquet(path)
+    sizes = {r[by]: r["n"] for r in stored.groupBy(by).agg(F.count(F.lit(1)).alias("n")).collect()}
+    return stored, sizes
+
+
 def _width(dtype: T.DataType) -> int:
     if isinstance(dtype, (T.StringType, T.BinaryType)):
         return TEXT_WIDTH
