@@ -76,20 +76,20 @@ def count_encode_gated(df: DataFrame, keys: Sequence[str] = ("instance_id", "is_
                        min_distinct: int = 5) -> DataFrame:
     """Long-form count encoding of every crossed feature with more than ``min_distinct`` values.
 
-    One row per input row and gated feature: ``keys..., feature, count``.
+    One row per input row and gated feature: ``keys..., feature, count``. The
+    counts are attached per feature (each lookup size-checked on its own) and
+    then unpivoted, so no single lookup holds every feature's counts.
     """
     crossed = df.select(*keys, *[e.alias(n) for n, e in cross_exprs(df, left, right).items()])
     names = [c for c in crossed.columns if c not in keys]
-    counts, sizes = prepare_parts(value_counts_long(crossed, names), "column")
-    gated = sorted(c for c, n in sizes.items() if n > min_distinct)
+    wide = count_encode(crossed, [[c] for c in names], min_distinct=min_distinct)
+    gated = [c for c in names if count_name([c]) in wide.columns]
     if not gated:
         return crossed.select(*keys, F.lit(None).cast("string").alias("feature"),
                               F.lit(None).cast("bigint").alias("count")).limit(0)
-    long = unpivot(crossed, gated, keep=keys)
-    joined = attach(long, counts.where(F.col("column").isin(gated)), ["column", "value"], "inner",
-                    rows=sum(sizes[c] for c in gated))
-    return joined.select(*keys, F.concat(F.lit("count_"), F.col("column")).alias("feature"),
-                         F.col("count").cast("bigint"))
+    pairs = F.array(*[F.struct(F.lit(count_name([c])).alias("feature"), F.col(count_name([c])).alias("count"))
+                      for c in sorted(gated)])
+    return wide.select(*keys, F.inline(pairs))
 
 
 def group_text(df: DataFrame, group: Sequence[str]) -> Column:
