@@ -129,7 +129,8 @@ def count_encode(df: DataFrame, groups: Sequence[Sequence[str]], min_distinct: i
     keyed = df.withColumns({f"_k_{n}": group_text(df, g) for n, g in zip(names, groups)})
     counted = keyed if source is None else source.withColumns(
         {f"_k_{n}": group_text(source, g) for n, g in zip(names, groups)})
-    counts, sizes = prepare_parts(value_counts_long(counted, [f"_k_{n}" for n in names]), "column")
+    counts, sizes, text_bytes = prepare_parts(value_counts_long(counted, [f"_k_{n}" for n in names]),
+                                              "column")
     out = keyed
     for n in names:
         if min_distinct is not None and sizes.get(f"_k_{n}", 0) <= min_distinct:
@@ -138,7 +139,8 @@ def count_encode(df: DataFrame, groups: Sequence[Sequence[str]], min_distinct: i
         look = counts.where(F.col("column") == f"_k_{n}").select(
             F.col("value").alias(f"_v_{n}"), F.col("count").cast("bigint").alias(n))
         out = attach(out, look, F.col(f"_k_{n}") == F.col(f"_v_{n}"), "left",
-                     rows=sizes.get(f"_k_{n}", 0)).drop(f"_v_{n}", f"_k_{n}")
+                     rows=sizes.get(f"_k_{n}", 0), text_bytes=text_bytes.get(f"_k_{n}", 0)
+                     ).drop(f"_v_{n}", f"_k_{n}")
     return out
 
 
@@ -166,13 +168,14 @@ def label_dictionary(df: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> D
 def apply_dictionary(df: DataFrame, dictionary: DataFrame, columns: Sequence[str],
                      suffix: str = "_code") -> DataFrame:
     """Add ``{c}{suffix}`` for each column from a (column, value, code) dictionary."""
-    dictionary, sizes = prepare_parts(dictionary, "column")
+    dictionary, sizes, text_bytes = prepare_parts(dictionary, "column")
     out = df
     for c in columns:
         look = dictionary.where(F.col("column") == c).select(
             F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"{c}{suffix}"))
         key = value_text(c, df.schema[c].dataType, null_text=None)
-        out = attach(out, look, key == F.col(f"_v_{c}"), "left", rows=sizes.get(c, 0)).drop(f"_v_{c}")
+        out = attach(out, look, key == F.col(f"_v_{c}"), "left", rows=sizes.get(c, 0),
+                     text_bytes=text_bytes.get(c, 0)).drop(f"_v_{c}")
     return out
 
 
@@ -222,7 +225,8 @@ def attach_two_way(df: DataFrame, pairs: Sequence[tuple[str, str]],
     Features keyed by the same column are pivoted into one lookup row per key
     value, so each key column costs one join however many features it keys.
     """
-    lookup, sizes = prepare_parts(two_way_lookup(df if source is None else source, pairs), "feature")
+    lookup, sizes, text_bytes = prepare_parts(two_way_lookup(df if source is None else source, pairs),
+                                              "feature")
     out = df
     for key_col, names in _two_way_features(pairs).items():
         wide = (lookup.where(F.col("feature").isin(names)).groupBy(F.col("key").alias(f"_k_{key_col}"))
@@ -230,8 +234,10 @@ def attach_two_way(df: DataFrame, pairs: Sequence[tuple[str, str]],
         wide = wide.select(f"_k_{key_col}", *[F.col(n).cast("bigint") for n in names])
         # Every key value with a non-null key has a row for each of its features.
         n_keys = max(sizes.get(n, 0) for n in names)
+        key_bytes = max(text_bytes.get(n, 0) for n in names)
         text = value_text(key_col, df.schema[key_col].dataType, null_text=None)
-        out = attach(out, wide, text == F.col(f"_k_{key_col}"), "left", rows=n_keys).drop(f"_k_{key_col}")
+        out = attach(out, wide, text == F.col(f"_k_{key_col}"), "left", rows=n_keys,
+                     text_bytes=key_bytes).drop(f"_k_{key_col}")
     return out
 
 

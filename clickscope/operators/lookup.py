@@ -32,20 +32,41 @@ def prepare(lookup: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
-def prepare_parts(lookup: DataFrame, by: str) -> tuple[DataFrame, dict[str, int]]:
+def _texts(df: DataFrame, skip: Sequence[str] = ()) -> list[str]:
+    return [f.name for f in df.schema.fields
+            if isinstance(f.dataType, (T.StringType, T.BinaryType)) and f.name not in skip]
+
+
+def _text_bytes(df: DataFrame, skip: Sequence[str] = ()) -> Column:
+    """Total bytes of the text columns (all rows of the group)."""
+    total = F.lit(0).cast("bigint")
+    for c in _texts(df, skip):
+        total = total + F.coalesce(F.sum(F.octet_length(c)), F.lit(0)).cast("bigint")
+    return total
+
+
+def measure(stored: DataFrame) -> tuple[int, int]:
+    """Row count and total text bytes of a materialised table, in one pass."""
+    row = stored.agg(F.count(F.lit(1)).alias("n"), _text_bytes(stored).alias("b")).first()
+    return row["n"], row["b"]
+
+
+def prepare_parts(lookup: DataFrame, by: str) -> tuple[DataFrame, dict[str, int], dict[str, int]]:
     """Write a long lookup table (many features, one text column ``by`` naming
     the feature) as Parquet partitioned by ``by`` below the shared folder.
 
-    Returns the stored table and the row count of each part. A join that
-    filters on ``by`` reads only its own part (partition pruning), so
+    Returns the stored table, the row count of each part and the text bytes
+    of each part (keys such as tag lists can be far longer than ids). A join
+    that filters on ``by`` reads only its own part (partition pruning), so
     attaching many features from one table does not rescan it per feature.
     """
     spark = lookup.sparkSession
     path = scratch_path(spark, "lookup")
     lookup.write.partitionBy(by).parquet(path)
     stored = spark.read.schema(lookup.schema).parquet(path)
-    sizes = {r[by]: r["n"] for r in stored.groupBy(by).agg(F.count(F.lit(1)).alias("n")).collect()}
-    return stored, sizes
+    parts = stored.groupBy(by).agg(F.count(F.lit(1)).alias("n"),
+                                   _text_bytes(stored, skip=[by]).alias("b")).collect()
+    return stored, {r[by]: r["n"] for r in parts}, {r[by]: r["b"] for r in parts}
 
 
 def _width(dtype: T.DataType) -> int:
@@ -62,9 +83,19 @@ def _width(dtype: T.DataType) -> int:
     return 16
 
 
-def row_width(df: DataFrame) -> int:
-    """Estimated bytes per row from the schema (texts at ``TEXT_WIDTH``)."""
-    return 8 + sum(_width(f.dataType) for f in df.schema.fields)
+def row_width(df: DataFrame, texts: bool = True) -> int:
+    """Estimated bytes per row from the schema (texts at ``TEXT_WIDTH``, or
+    left out with ``texts=False`` when their measured bytes are added apart)."""
+    return 8 + sum(_width(f.dataType) for f in df.schema.fields
+                   if texts or not isinstance(f.dataType, (T.StringType, T.BinaryType)))
+
+
+def estimated_bytes(lookup: DataFrame, rows: int, text_bytes: int | None = None) -> int:
+    """Size of ``lookup``: fixed-width columns from the schema, texts measured
+    when ``text_bytes`` is known and estimated otherwise."""
+    if text_bytes is None:
+        return rows * row_width(lookup)
+    return rows * row_width(lookup, texts=False) + text_bytes
 
 
 def broadcast_limit(df: DataFrame) -> int:
@@ -73,13 +104,17 @@ def broadcast_limit(df: DataFrame) -> int:
 
 
 def attach(df: DataFrame, lookup: DataFrame, on: str | Sequence[str] | Column, how: str = "left",
-           rows: int | None = None, limit_bytes: int | None = None) -> DataFrame:
+           rows: int | None = None, limit_bytes: int | None = None,
+           text_bytes: int | None = None) -> DataFrame:
     """Join ``lookup`` to ``df``, broadcasting it only when its checked size is small.
 
-    Pass ``rows`` when ``lookup`` is already materialised and counted.
+    Pass ``rows`` (and ``text_bytes``, the total bytes of its text columns)
+    when ``lookup`` is already materialised and measured; otherwise it is
+    materialised and measured here.
     """
     if rows is None:
-        lookup, rows = prepare(lookup)
+        lookup = materialize(lookup)
+        rows, text_bytes = measure(lookup)
     limit = limit_bytes if limit_bytes is not None else broadcast_limit(df)
-    side = F.broadcast(lookup) if rows * row_width(lookup) <= limit else lookup
+    side = F.broadcast(lookup) if estimated_bytes(lookup, rows, text_bytes) <= limit else lookup
     return df.join(side, on, how)

@@ -135,6 +135,29 @@ def test_attach_broadcasts_only_small_lookups(spark):
     assert got[4] == 8 and got[500] is None
 
 
+def test_attach_measures_long_text_keys(spark):
+    from clickscope.operators.lookup import attach, estimated_bytes, measure, prepare_parts
+
+    # Keys of 1000 characters, like long tag lists: the schema guess (48 bytes
+    # per text) would broadcast 10 of them under a 5000-byte limit.
+    look = spark.range(10).select(F.concat(F.lit("t" * 995), F.lpad(F.col("id").cast("string"), 5, "0")).alias("k"),
+                                  F.col("id").alias("v"))
+    big = look.select("k").union(spark.range(100).select(F.col("id").cast("string").alias("k")))
+    assert estimated_bytes(look, 10) < 5000
+    rows, text_bytes = measure(look)
+    assert (rows, text_bytes) == (10, 10000)
+    assert estimated_bytes(look, rows, text_bytes) > 5000
+    plan = attach(big, look, "k", limit_bytes=5000)._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in plan
+    joined = attach(big, look, "k", limit_bytes=5000)
+    assert joined.count() == 110 and joined.where(F.col("v").isNotNull()).count() == 10
+    long = look.select(F.lit("f").alias("feature"), "k", "v").unionByName(
+        spark.range(3).select(F.lit("g").alias("feature"), F.col("id").cast("string").alias("k"), "id")
+        .withColumnRenamed("id", "v"))
+    _, sizes, part_bytes = prepare_parts(long, "feature")
+    assert sizes == {"f": 10, "g": 3} and part_bytes == {"f": 10000, "g": 3}
+
+
 def test_chi2_contingency_hand_table(spark):
     from clickscope.operators.contingency import chi2_contingency
 
