@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickscope.functions.text import value_text
-from clickscope.operators.lookup import attach, prepare_parts
+from clickscope.operators.lookup import attach, broadcast_limit, choose_broadcasts, estimated_bytes, prepare_parts
 from clickscope.operators.ranking import rank_within
 from clickscope.operators.reshape import unpivot
 
@@ -131,16 +131,15 @@ def count_encode(df: DataFrame, groups: Sequence[Sequence[str]], min_distinct: i
         {f"_k_{n}": group_text(source, g) for n, g in zip(names, groups)})
     counts, sizes, text_bytes = prepare_parts(value_counts_long(counted, [f"_k_{n}" for n in names]),
                                               "column")
-    out = keyed
-    for n in names:
-        if min_distinct is not None and sizes.get(f"_k_{n}", 0) <= min_distinct:
-            out = out.drop(f"_k_{n}")
-            continue
-        look = counts.where(F.col("column") == f"_k_{n}").select(
-            F.col("value").alias(f"_v_{n}"), F.col("count").cast("bigint").alias(n))
-        out = attach(out, look, F.col(f"_k_{n}") == F.col(f"_v_{n}"), "left",
-                     rows=sizes.get(f"_k_{n}", 0), text_bytes=text_bytes.get(f"_k_{n}", 0)
-                     ).drop(f"_v_{n}", f"_k_{n}")
+    kept = [n for n in names if min_distinct is None or sizes.get(f"_k_{n}", 0) > min_distinct]
+    looks = {n: counts.where(F.col("column") == f"_k_{n}").select(
+        F.col("value").alias(f"_v_{n}"), F.col("count").cast("bigint").alias(n)) for n in kept}
+    chosen = choose_broadcasts({n: estimated_bytes(looks[n], sizes.get(f"_k_{n}", 0), text_bytes.get(f"_k_{n}", 0))
+                                for n in kept}, broadcast_limit(df))
+    out = keyed.drop(*[f"_k_{n}" for n in names if n not in looks])
+    for n in kept:
+        out = attach(out, looks[n], F.col(f"_k_{n}") == F.col(f"_v_{n}"), "left",
+                     broadcast=n in chosen).drop(f"_v_{n}", f"_k_{n}")
     return out
 
 
@@ -169,13 +168,14 @@ def apply_dictionary(df: DataFrame, dictionary: DataFrame, columns: Sequence[str
                      suffix: str = "_code") -> DataFrame:
     """Add ``{c}{suffix}`` for each column from a (column, value, code) dictionary."""
     dictionary, sizes, text_bytes = prepare_parts(dictionary, "column")
+    looks = {c: dictionary.where(F.col("column") == c).select(
+        F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"{c}{suffix}")) for c in columns}
+    chosen = choose_broadcasts({c: estimated_bytes(looks[c], sizes.get(c, 0), text_bytes.get(c, 0))
+                                for c in columns}, broadcast_limit(df))
     out = df
     for c in columns:
-        look = dictionary.where(F.col("column") == c).select(
-            F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"{c}{suffix}"))
         key = value_text(c, df.schema[c].dataType, null_text=None)
-        out = attach(out, look, key == F.col(f"_v_{c}"), "left", rows=sizes.get(c, 0),
-                     text_bytes=text_bytes.get(c, 0)).drop(f"_v_{c}")
+        out = attach(out, looks[c], key == F.col(f"_v_{c}"), "left", broadcast=c in chosen).drop(f"_v_{c}")
     return out
 
 
@@ -227,17 +227,21 @@ def attach_two_way(df: DataFrame, pairs: Sequence[tuple[str, str]],
     """
     lookup, sizes, text_bytes = prepare_parts(two_way_lookup(df if source is None else source, pairs),
                                               "feature")
-    out = df
-    for key_col, names in _two_way_features(pairs).items():
+    features = _two_way_features(pairs)
+    wides, nbytes = {}, {}
+    for key_col, names in features.items():
         wide = (lookup.where(F.col("feature").isin(names)).groupBy(F.col("key").alias(f"_k_{key_col}"))
                 .pivot("feature", names).agg(F.first("value")))
-        wide = wide.select(f"_k_{key_col}", *[F.col(n).cast("bigint") for n in names])
+        wides[key_col] = wide.select(f"_k_{key_col}", *[F.col(n).cast("bigint") for n in names])
         # Every key value with a non-null key has a row for each of its features.
-        n_keys = max(sizes.get(n, 0) for n in names)
-        key_bytes = max(text_bytes.get(n, 0) for n in names)
+        nbytes[key_col] = estimated_bytes(wides[key_col], max(sizes.get(n, 0) for n in names),
+                                          max(text_bytes.get(n, 0) for n in names))
+    chosen = choose_broadcasts(nbytes, broadcast_limit(df))
+    out = df
+    for key_col in features:
         text = value_text(key_col, df.schema[key_col].dataType, null_text=None)
-        out = attach(out, wide, text == F.col(f"_k_{key_col}"), "left", rows=n_keys,
-                     text_bytes=key_bytes).drop(f"_k_{key_col}")
+        out = attach(out, wides[key_col], text == F.col(f"_k_{key_col}"), "left",
+                     broadcast=key_col in chosen).drop(f"_k_{key_col}")
     return out
 
 

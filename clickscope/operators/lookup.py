@@ -103,18 +103,37 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_BROADCAST_BYTES
 
 
+def choose_broadcasts(sizes: dict[str, int], limit: int) -> set[str]:
+    """Names of the lookups to broadcast in one chain of joins.
+
+    Joins chained over the same rows run in one stage, where every broadcast
+    table is held in executor memory at once, so their sizes share one
+    budget: the smallest lookups are taken first while the running total
+    stays within ``limit``; the others are shuffle-joined.
+    """
+    chosen, used = set(), 0
+    for name, size in sorted(sizes.items(), key=lambda kv: (kv[1], kv[0])):
+        if used + size > limit:
+            break
+        chosen.add(name)
+        used += size
+    return chosen
+
+
 def attach(df: DataFrame, lookup: DataFrame, on: str | Sequence[str] | Column, how: str = "left",
            rows: int | None = None, limit_bytes: int | None = None,
-           text_bytes: int | None = None) -> DataFrame:
+           text_bytes: int | None = None, broadcast: bool | None = None) -> DataFrame:
     """Join ``lookup`` to ``df``, broadcasting it only when its checked size is small.
 
     Pass ``rows`` (and ``text_bytes``, the total bytes of its text columns)
     when ``lookup`` is already materialised and measured; otherwise it is
-    materialised and measured here.
+    materialised and measured here. ``broadcast`` passes a decision already
+    taken for a whole chain of joins (see ``choose_broadcasts``).
     """
-    if rows is None:
-        lookup = materialize(lookup)
-        rows, text_bytes = measure(lookup)
-    limit = limit_bytes if limit_bytes is not None else broadcast_limit(df)
-    side = F.broadcast(lookup) if estimated_bytes(lookup, rows, text_bytes) <= limit else lookup
-    return df.join(side, on, how)
+    if broadcast is None:
+        if rows is None:
+            lookup = materialize(lookup)
+            rows, text_bytes = measure(lookup)
+        limit = limit_bytes if limit_bytes is not None else broadcast_limit(df)
+        broadcast = estimated_bytes(lookup, rows, text_bytes) <= limit
+    return df.join(F.broadcast(lookup) if broadcast else lookup, on, how)

@@ -203,3 +203,14 @@ def test_group_size_quantiles_within_rank_error(spark, sf001):
             value = got[k][name]
             ranks = [i + 1 for i, s in enumerate(sizes) if s == value]
             assert ranks and min(abs(rk - target) for rk in ranks) <= 0.01 * g + 1e-9, (k, name)
+
+
+def test_chained_lookups_share_one_broadcast_budget():
+    from clickscope.operators.lookup import choose_broadcasts
+
+    sizes = {"a": 60, "b": 10, "c": 30, "d": 10, "e": 200}
+    # Smallest first while the total stays within the limit: 10 + 10 + 30 = 50, then 60 would pass 100.
+    assert choose_broadcasts(sizes, 100) == {"b", "d", "c"}
+    assert choose_broadcasts(sizes, 110) == {"a", "b", "c", "d"}
+    assert choose_broadcasts(sizes, 5) == set()
+    assert choose_broadcasts({}, 100) == set()
