@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickscope.llm import decontaminate, line_dedup, mixing, quality, simhash
+from clickscope.llm import decontaminate, line_dedup, mixing, quality, simhash, substring_dedup
 from clickscope.sources.logs import table_path
 
 
@@ -36,3 +36,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's lines that repeat an earlier line, with or without small edits."""
     return line_dedup.repeats(_table(spark, data_dir, "documents")).select("doc_id", "line", "first_doc_id", "first_line", "edits")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 20 words or more that stand earlier."""
+    return substring_dedup.remove_repeats(_table(spark, data_dir, "documents"), window=20).drop("kept")

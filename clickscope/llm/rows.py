@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from clickscope.operators.lookup import attach
+from clickscope.session import materialize
 
 # Decisions on rows are broadcast up to this size and shuffled beyond it.
 DECISION_BYTES = 32 << 20
@@ -19,6 +21,14 @@ def row_keys() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)).alias("id"), F.xxhash64("doc_id", "source", "text").alias("row")]
 
 
+def array_bytes(stored: DataFrame) -> tuple[int, int]:
+    """Rows of a stored table and the bytes of the values in its array columns."""
+    arrays = [f.name for f in stored.schema.fields if isinstance(f.dataType, ArrayType)]
+    values = sum((F.coalesce(F.sum(F.size(c)), F.lit(0)) for c in arrays), F.lit(0))
+    rows, n = stored.agg(F.count(F.lit(1)), values).first()
+    return rows, 8 * n
+
+
 def with_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """Join (id, row, ...) to the rows it was made from, which are packed in ``doc``.
 
@@ -26,7 +36,9 @@ def with_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     whatever their names.
     """
     packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), *row_keys())
-    return attach(packed, decisions, ["id", "row"], "left", limit_bytes=DECISION_BYTES)
+    decisions = materialize(decisions)
+    rows, size = array_bytes(decisions)
+    return attach(packed, decisions, ["id", "row"], "left", rows=rows, text_bytes=size, limit_bytes=DECISION_BYTES)
 
 
 def drop_lines(decided: DataFrame, columns: list[str]) -> DataFrame:
