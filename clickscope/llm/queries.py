@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clickscope.llm import decontaminate, line_dedup, mixing, quality, simhash, substring_dedup
+from clickscope.llm import decontaminate, line_dedup, mixing, quality, simhash, substring_dedup, token_counts, warc
+from clickscope.session import scratch_path
 from clickscope.sources.logs import table_path
 
 
@@ -41,3 +44,20 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 20 words or more that stand earlier."""
     return substring_dedup.remove_repeats(_table(spark, data_dir, "documents"), window=20).drop("kept")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of an archive of all pages, read back from its files."""
+    records = warc.archived(_table(spark, data_dir, "pages"), min_revisit_bytes=0)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def token_totals(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of all documents by source, language and tokenizer, from a new store.
+
+    ``tokenizers`` is the folder of vocabulary files, by default TOKENIZER_DIR.
+    """
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY)
+    store = token_counts.TokenStore(spark, scratch_path(spark, "token-counts"))
+    store.apply("documents", token_counts.count_tokens(_table(spark, data_dir, "documents"), vocabulary))
+    return store.totals()
