@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickscope.llm import decontaminate, line_dedup, mixing, quality, simhash, substring_dedup, token_counts, warc
+from clickscope.llm import decontaminate, language, licences, line_dedup, mixing, quality, simhash, substring_dedup, token_counts, warc
 from clickscope.session import scratch_path
 from clickscope.sources.logs import table_path
 
@@ -61,3 +62,20 @@ def token_totals(spark: SparkSession, data_dir: str, tokenizers: str | None = No
     store = token_counts.TokenStore(spark, scratch_path(spark, "token-counts"))
     store.apply("documents", token_counts.count_tokens(_table(spark, data_dir, "documents"), vocabulary))
     return store.totals()
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that documents name or contain."""
+    return licences.scan(_table(spark, data_dir, "documents"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones.
+
+    The others are marked ``held_out``: they show how well unseen texts are identified.
+    """
+    docs = _table(spark, data_dir, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    models = language.learn(docs.where(fold != 0))
+    found = language.identify(docs, models)
+    return found.select("doc_id", (fold == 0).alias("held_out"), "lang_pred", "score", "rejected")
