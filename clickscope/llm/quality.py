@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickscope.llm.rows import DECISION_BYTES, drop_lines, row_keys, with_decisions
-from clickscope.llm.words import SpanHash, Texts, covered, slices
+from clickscope.llm.words import SpanHash, Texts, covered, repeats, slices
 from clickscope.operators.lookup import attach
 from clickscope.session import scratch_path
 
@@ -33,14 +33,6 @@ def _lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return begins, ends, np.repeat(np.arange(len(texts)), 1 + texts.total(texts.data == 0x0A))
 
 
-def _repeats(group: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions whose value occurs earlier in the group, and those of all values found twice."""
-    order = np.lexsort((np.arange(len(value)), value, group))
-    same = np.zeros(len(order) + 1, bool)
-    same[1:-1] = (np.diff(value[order]) == 0) & (np.diff(group[order]) == 0)
-    return order[same[:-1]], order[same[:-1] | same[1:]]
-
-
 def _measure(batch: pa.RecordBatch) -> pa.RecordBatch:
     texts, folded = Texts(batch.column("text")), Texts(batch.column("text"), fold=FOLD)
     n, words = len(texts), texts.word_hashes()
@@ -48,7 +40,7 @@ def _measure(batch: pa.RecordBatch) -> pa.RecordBatch:
     begins, ends, owner = _lines(texts)
     line_words = np.searchsorted(texts.start, ends) - np.searchsorted(texts.start, begins)
     full = np.flatnonzero(line_words)
-    later, _ = _repeats(owner[full], SpanHash(texts.data)(begins[full], ends[full]))
+    later, _ = repeats(owner[full], SpanHash(texts.data)(begins[full], ends[full]))
     duplicate_lines = np.bincount(owner[full][later], minlength=n)
 
     low, high = np.searchsorted(folded.start, begins), np.searchsorted(folded.start, ends)
@@ -56,7 +48,7 @@ def _measure(batch: pa.RecordBatch) -> pa.RecordBatch:
     bounds = pa.array(np.append(0, np.cumsum(np.bincount(owner, minlength=n))).astype(np.int32))
 
     text, first = texts.windows(REPEAT_WINDOW)
-    _, twice = _repeats(text, SpanHash(words)(first, first + REPEAT_WINDOW))
+    _, twice = repeats(text, SpanHash(words)(first, first + REPEAT_WINDOW))
     in_repeat = np.append(0, np.cumsum(covered(first[twice], REPEAT_WINDOW, len(words))))
 
     characters = texts.solid & ((texts.data & 0xC0) != 0x80)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscope.llm.rows import DECISION_BYTES, array_bytes
-from clickscope.llm.words import SpanHash, Texts, covered, mix, slices
+from clickscope.llm.words import SpanHash, Texts, covered, mix, repeats, slices
 from clickscope.operators.lookup import attach
 from clickscope.session import scratch_path
 
@@ -101,13 +101,13 @@ def parse(texts: Texts, words: np.ndarray, window: int) -> Symbols:
             fresh = (before.stop[was] != s.stop) & (s.stop - s.start >= window)
         found.append(s.take(fresh))
     every = Symbols(*(np.concatenate(x) for x in zip(*found)))
-    return every.take(np.argsort(every.text, kind="stable"))
+    return every.take(np.lexsort((every.start, every.text)))
 
 
 def _documents(docs: DataFrame) -> DataFrame:
-    """doc_id, text, and keys that put all documents in order: by id, those without one last.
+    """doc_id, text, an id that puts all documents in order, and ``tie`` to tell rows of one id apart.
 
-    Rows with one id are told apart by ``tie``, 0 for all others.
+    Documents without an id come last; ``tie`` is 0 for rows that share theirs with no other.
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "repeated-ids")
     ids = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST)).alias("id"))
@@ -121,11 +121,18 @@ def _documents(docs: DataFrame) -> DataFrame:
 DOCUMENT = ["id", "tie"]
 
 
+def _again(text: np.ndarray, value: np.ndarray) -> pa.Array:
+    """Whether a value stands earlier in the same text."""
+    flags = np.zeros(len(value), bool)
+    flags[repeats(text, value)[0]] = True
+    return pa.array(flags)
+
+
 def _later(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs again, with ``later``: whether it stands earlier too."""
-    place = F.struct(*DOCUMENT, "start")
-    firsts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
-    return attach(rows, firsts, key, "inner", limit_bytes=DECISION_BYTES).withColumn("later", place > F.col("first")).drop("first")
+    """The rows whose key occurs more than once, with ``later``: whether it also stands earlier."""
+    firsts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first")).where("n > 1").drop("n")
+    found = attach(rows, firsts, key, "inner", limit_bytes=DECISION_BYTES)
+    return found.withColumn("later", F.col("again") | (F.col("id") > F.col("first"))).drop("first")
 
 
 def _with_arrays(docs: DataFrame, arrays: DataFrame) -> DataFrame:
@@ -157,8 +164,8 @@ def _windows(docs: DataFrame, window: int) -> DataFrame:
             s = parse(texts, texts.word_hashes(), window)
             number = np.arange(len(s.text)) - np.searchsorted(s.text, np.arange(len(texts)))[s.text]
             yield pa.RecordBatch.from_arrays([
-                *_keys(batch, s.text), pa.array((s.start - texts.first[s.text]).astype(np.int32)),
-                pa.array(number.astype(np.int32)), pa.array(s.name.view(np.int64))], [*DOCUMENT, "start", "number", "name"])
+                *_keys(batch, s.text), pa.array(number.astype(np.int32)), pa.array(s.name.view(np.int64)), _again(s.text, s.name)],
+                [*DOCUMENT, "number", "name", "again"])
 
     def undecided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -189,14 +196,15 @@ def _windows(docs: DataFrame, window: int) -> DataFrame:
             none = np.arange(len(start)) >= len(first)
             yield pa.RecordBatch.from_arrays([
                 *_keys(batch, np.concatenate([text, s.text[known]])), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)),
-                pa.array(np.append(hashes.view(np.int64), np.zeros(len(known), np.int64)), mask=none)], [*DOCUMENT, "start", "n", "hash"])
+                pa.array(np.append(hashes.view(np.int64), np.zeros(len(known), np.int64)), mask=none),
+                pa.concat_arrays([_again(text, hashes), pa.array(np.ones(len(known), bool))])], [*DOCUMENT, "start", "n", "hash", "again"])
 
-    keys = "id bigint, tie bigint, start int, "
-    named = _stored(docs.select(*DOCUMENT, "text").mapInArrow(symbols, keys + "number int, name bigint"), "symbols")
+    keys = "id bigint, tie bigint, "
+    named = _stored(docs.select(*DOCUMENT, "text").mapInArrow(symbols, keys + "number int, name bigint, again boolean"), "symbols")
     repeated = _later(named, "name").groupBy(*DOCUMENT).agg(
         F.collect_list((F.col("number") * 2 + F.col("later").cast("int")).cast("int")).alias("repeated"))
     marked = _with_arrays(docs, _stored(repeated, "repeated-symbols"))
-    return _stored(marked.select(*DOCUMENT, "text", "repeated").mapInArrow(undecided, keys + "n int, hash bigint"), "windows")
+    return _stored(marked.select(*DOCUMENT, "text", "repeated").mapInArrow(undecided, keys + "start int, n int, hash bigint, again boolean"), "windows")
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -206,9 +214,9 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     stay, joined by single spaces) for every row of ``docs``, which needs
     doc_id and text. Earlier means a smaller doc_id, or an earlier start in
     the same document; windows are judged on the input, not on what is left.
-    Null and empty texts have no words. Documents without an id come last,
-    rows with one id are ordered by a hash of their text, and wholly equal rows are
-    one document.
+    Null and empty texts have no words. Documents without an id come last.
+    Rows that share an id are versions of one document: none of them is
+    earlier than the others.
     """
     if window < 16:
         raise ValueError("windows under 16 words are too short for the symbols to tell them apart")

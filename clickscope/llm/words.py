@@ -126,3 +126,11 @@ def covered(starts: np.ndarray, size: int, n: int) -> np.ndarray:
     np.add.at(edge, starts, 1)
     np.add.at(edge, starts + size, -1)
     return np.cumsum(edge)[:n] > 0
+
+
+def repeats(group: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions whose value occurs earlier in the group, and those of all values found twice."""
+    order = np.lexsort((np.arange(len(value)), value, group))
+    same = np.zeros(len(order) + 1, bool)
+    same[1:-1] = (np.diff(value[order]) == 0) & (np.diff(group[order]) == 0)
+    return order[same[:-1]], order[same[:-1] | same[1:]]
