@@ -157,10 +157,12 @@ def label_dictionary(df: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> D
         structs.append(F.struct(
             F.lit(c).alias("column"),
             value_text(c, dtype, null_text=None).alias("value"),
+            # Whole numbers keep their order beyond 2**53, where doubles don't.
+            (F.col(c).cast("bigint") if isinstance(dtype, T.IntegralType) else F.lit(None).cast("bigint")).alias("whole"),
             (F.col(c).cast("double") if numeric else F.lit(None).cast("double")).alias("num"),
             (F.lit(None).cast("string") if numeric else F.col(c)).alias("str")))
     distinct = df.select(F.inline(F.array(*structs))).distinct()
-    ranked = rank_within(distinct, "column", ["num", "str"], out="code")
+    ranked = rank_within(distinct, "column", ["whole", "num", "str"], out="code")
     return ranked.select("column", "value", F.col("code").cast("int").alias("code"))
 
 

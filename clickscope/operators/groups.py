@@ -101,7 +101,8 @@ def histogram(values: DataFrame, value_col: str, bins: int = 40) -> DataFrame:
     if width == 0:
         bin_of = F.lit(1)
     else:
-        bin_of = F.least(F.floor((x - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins)).cast("int")
+        # Multiplied first, so that a whole number on an edge stays exact.
+        bin_of = F.least(F.floor((x - F.lit(lo)) * bins / F.lit(hi - lo)) + 1, F.lit(bins)).cast("int")
     counts = (values.where(F.col(value_col).isNotNull()).groupBy(bin_of.alias("bin"))
               .agg(F.count(F.lit(1)).alias("n")))
     return (edges.join(counts, "bin", "left")

@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 
 
 def dedupe_labelled(impressions: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per ``instance_id`` of the labelled log, keeping ``columns``."""
+    """One row per ``instance_id`` of the labelled log, keeping ``columns``.
+
+    Copies are equal in every column, so distinct rows are distinct ids, and
+    the rows are hashed instead of sorted.
+    """
     cols = list(dict.fromkeys(["instance_id", *(columns or impressions.columns)]))
-    return impressions.select(*cols).dropDuplicates(["instance_id"])
+    return impressions.select(*cols).distinct()
 
 
 def stack_logs(impressions: DataFrame, impressions_test: DataFrame,

@@ -40,8 +40,9 @@ def rank_within(df: DataFrame, group_col: str | None, order_cols: Sequence[str],
     glob = placed.join(F.broadcast(offsets), "_pid").withColumn("_global", F.col("_offset") + F.col("_pos"))
     if group_col:
         # One row per group; broadcast only when its checked size allows.
-        firsts = glob.groupBy(group_col).agg(F.min("_global").alias("_first"))
-        ranked = attach(glob, firsts, group_col, "inner")
+        firsts = glob.groupBy(F.col(group_col).alias("_group")).agg(F.min("_global").alias("_first"))
+        # Rows without a group are a group of their own.
+        ranked = attach(glob, firsts, F.col(group_col).eqNullSafe(F.col("_group")), "inner").drop("_group")
     else:
         ranked = glob.withColumn("_first", F.lit(0).cast("bigint"))
     return ranked.withColumn(out, F.col("_global") - F.col("_first")).drop(

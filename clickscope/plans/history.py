@@ -75,20 +75,19 @@ def rates_from_store(spark: SparkSession, store: str) -> DataFrame:
 def daily_rate_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Build the rate lookup one landed day at a time, merging each day into the store.
 
-    Days are taken latest first, the first one twice, to exercise the rule
-    that order and reruns do not change the result. The processed days are
-    the partitions of the store; the final lookup is written beside them.
+    After each day the stored lookup is current and the day is added to the
+    table of processed days. Order and reruns of days don't change the result.
     """
     store = store or scratch_path(spark, "rate_store")
     labelled = impressions(spark, data_dir)
     unlabelled = impressions_test(spark, data_dir)
     days = sorted({r[0] for r in labelled.select(local_date("time").alias("d"))
-                  .unionByName(unlabelled.select(local_date("time").alias("d"))).distinct().collect()},
-                  reverse=True)
-    for day in days[:1] + days:
-        merge_day(spark, labelled, unlabelled, day, store)
+                  .unionByName(unlabelled.select(local_date("time").alias("d"))).distinct().collect()})
     rates_path = os.path.join(store, "rates")
-    rates_from_store(spark, store).write.mode("overwrite").parquet(rates_path)
+    for day in days:
+        merge_day(spark, labelled, unlabelled, day, store)
+        rates_from_store(spark, store).write.mode("overwrite").parquet(rates_path)
+        spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(os.path.join(store, "processed_days"))
     return spark.read.parquet(rates_path).select(
         "key_column", "value", F.col("period").cast("int"), F.col("rows").cast("bigint"),
         F.col("clicks").cast("bigint"), "rate")

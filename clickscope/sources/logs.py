@@ -111,7 +111,10 @@ def read_tsv_log(spark: SparkSession, path: str, labelled: bool = True) -> DataF
     for field in schema.fields:
         value = F.when(F.col(field.name).isin(missing), None).otherwise(F.col(field.name))
         if not isinstance(field.dataType, T.StringType):
-            value = value.try_cast(field.dataType) if hasattr(value, "try_cast") else value.cast(field.dataType)
+            if isinstance(field.dataType, T.IntegralType):
+                # Some exports write whole numbers as 1.0.
+                value = F.regexp_replace(value, r"\.0+$", "")
+            value = value.try_cast(field.dataType)
         cols.append(value.alias(field.name))
     return raw.select(*cols)
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.functions.timecols import local_date
@@ -54,6 +54,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return fs.getFileStatus(hpath).isDirectory()
+
+
 def take_new(spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: int,
              columns: Sequence[str]) -> DataFrame:
     """Record and return the batch's rows whose id was not taken by an earlier batch."""
@@ -88,12 +93,12 @@ def snapshot_before(spark: SparkSession, root: str, batch_id: int | None = None)
 
 
 def add_to_snapshot(spark: SparkSession, root: str, batch_id: int, delta: DataFrame,
-                    keys: Sequence[str], measures: Sequence[str]) -> None:
-    """Write version ``batch_id`` = previous version + ``delta`` (summed per key)."""
+                    keys: Sequence[str], measures: Sequence[str], **derived: Column) -> None:
+    """Write version ``batch_id`` = previous version + ``delta`` (summed per key), with columns derived from the sums."""
     previous = snapshot_before(spark, root, batch_id)
     merged = delta if previous is None else previous.select(*keys, *measures).unionByName(delta)
     totals = merged.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
-    totals.write.mode("overwrite").parquet(os.path.join(root, f"v={batch_id}"))
+    totals.withColumns(derived).write.mode("overwrite").parquet(os.path.join(root, f"v={batch_id}"))
 
 
 def _run(query_df: DataFrame, handler, checkpoint: str) -> None:
@@ -124,12 +129,12 @@ def ctr_by_ad_stream(spark: SparkSession, source: str, out_dir: str,
         fresh = take_new(spark, batch, seen, batch_id, ["instance_id", "adid", "click"])
         delta = fresh.groupBy("adid", "day").agg(F.count(F.lit(1)).alias("impressions"),
                                                  F.sum("click").alias("clicks"))
-        add_to_snapshot(spark, counts, batch_id, delta, ["adid", "day"], ["impressions", "clicks"])
+        add_to_snapshot(spark, counts, batch_id, delta, ["adid", "day"], ["impressions", "clicks"],
+                        ctr=F.bround(F.col("clicks") / F.col("impressions"), 5))
 
     _run(read_stream(spark, source, files_per_batch, name_filter), handle, os.path.join(out_dir, "_checkpoint"))
     return snapshot_before(spark, counts).select(
-        "adid", F.col("day").cast("date"), "impressions", "clicks",
-        F.bround(F.col("clicks") / F.col("impressions"), 5).alias("ctr"))
+        "adid", F.col("day").cast("date"), "impressions", "clicks", "ctr")
 
 
 def historical_rate_stream(spark: SparkSession, source: str, out_dir: str,
@@ -138,6 +143,7 @@ def historical_rate_stream(spark: SparkSession, source: str, out_dir: str,
     """Historical click rate per value of ``key`` and period 27..34, kept current batch by batch."""
     seen = os.path.join(out_dir, "seen")
     counts = os.path.join(out_dir, "counts")
+    rates = os.path.join(out_dir, "rates")
     key_type = IMPRESSION_SCHEMA[key].dataType
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -145,9 +151,10 @@ def historical_rate_stream(spark: SparkSession, source: str, out_dir: str,
         delta = (history.with_period(fresh).where(F.col(key).isNotNull())
                  .groupBy(key, "period").agg(F.count(F.lit(1)).alias("rows"), F.sum("click").alias("clicks")))
         add_to_snapshot(spark, counts, batch_id, delta, [key, "period"], ["rows", "clicks"])
+        stored = spark.read.parquet(os.path.join(counts, f"v={batch_id}")).select(
+            F.lit(key).alias("key_column"), F.col(key).cast("string").alias("value"), "period", "rows", "clicks")
+        table = history.rate_table(stored).select(F.col("value").cast(key_type).alias(key), "period", "rows", "clicks", "rate")
+        table.write.mode("overwrite").parquet(os.path.join(rates, f"v={batch_id}"))
 
     _run(read_stream(spark, source, files_per_batch, name_filter), handle, os.path.join(out_dir, "_checkpoint"))
-    stored = snapshot_before(spark, counts).select(
-        F.lit(key).alias("key_column"), F.col(key).cast("string").alias("value"), "period", "rows", "clicks")
-    table = history.rate_table(stored)
-    return table.select(F.col("value").cast(key_type).alias(key), "period", "rows", "clicks", "rate")
+    return snapshot_before(spark, rates)
