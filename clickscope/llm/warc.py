@@ -31,7 +31,7 @@ SEPARATOR = struct.pack("<II", 0x184D2A50, 0).decode("ascii")
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 FILE_BYTES = 64 << 20
-# The dictionary is learned from so many records at most, and so much of each.
+# The dictionary is learned from about so many records, and so much of each.
 SAMPLE_RECORDS, SAMPLE_CHARS, DICTIONARY_BYTES = 2000, 8192, 64 << 10
 
 
@@ -74,8 +74,9 @@ def parse_record(data: bytes) -> dict:
 
 def learn_dictionary(pages: DataFrame) -> bytes:
     """A Zstandard dictionary for the pages' records; plain text of records if there are few."""
-    rows = (pages.select("page_id", "url", F.substring("html", 1, SAMPLE_CHARS).alias("html"))
-            .orderBy(F.xxhash64("page_id", "url")).limit(SAMPLE_RECORDS).collect())
+    every = pages.count() // SAMPLE_RECORDS + 1
+    rows = (pages.where(F.pmod(F.xxhash64("page_id", "url"), F.lit(every)) == 0)
+            .select("page_id", "url", F.substring("html", 1, SAMPLE_CHARS).alias("html")).limit(2 * SAMPLE_RECORDS).collect())
     samples = [record(r["page_id"], r["url"], (r["html"] or "").encode(), None, "") for r in rows]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
