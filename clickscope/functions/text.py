@@ -10,25 +10,21 @@ from pyspark.sql import types as T
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 
-def value_text(c: str, dtype: T.DataType, null_text: str | None = "-1",
-               integer_part: bool = False) -> Column:
+def value_text(c: str, dtype: T.DataType, null_text: str | None = "-1") -> Column:
     """A value as text: strings as they are, integers in decimal, whole doubles as '19.0'.
 
-    With ``integer_part`` a double is cut to its integer part first (6.5 gives
-    '6.0'), the rule of crossed features.
-
-    Whole doubles go through a 64-bit integer so large ids keep plain digits
-    instead of scientific notation; other doubles keep Spark's exact text.
+    Whole doubles go through a 64-bit integer and others through a decimal if
+    need be, so all keep plain digits instead of scientific notation.
     A null becomes ``null_text`` ('-1', or '-1.0' for doubles), or stays null
     when ``null_text`` is None.
     """
     col = F.col(c)
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        if integer_part:
-            col = F.when(col >= 0, F.floor(col)).otherwise(F.ceil(col)).cast("double")
         whole = (col == F.floor(col)) & (F.abs(col) < F.lit(9.0e18))
-        text = F.when(whole, F.concat(col.cast("bigint").cast("string"), F.lit(".0"))).otherwise(
-            col.cast("string"))
+        short = col.cast("string")
+        plain = F.rtrim(F.coalesce(short.try_cast("decimal(38,18)").cast("string"), short), F.lit("0"))
+        text = (F.when(whole, F.concat(col.cast("bigint").cast("string"), F.lit(".0")))
+                .when(short.contains("E"), plain).otherwise(short))
         fill = None if null_text is None else (null_text + ".0" if "." not in null_text else null_text)
     elif isinstance(dtype, T.BooleanType):
         text = col.cast("int").cast("string")

@@ -44,7 +44,7 @@ def cross_name(a: str, b: str) -> str:
 def cross_exprs(df: DataFrame, left: Sequence[str] = CROSS_LEFT,
                 right: Sequence[str] = CROSS_RIGHT) -> dict[str, Column]:
     """``cross_{a}_and_{b}`` = text(a) + '_' + text(b) for every pair; never null."""
-    text = {c: value_text(c, df.schema[c].dataType, integer_part=True) for c in {*left, *right}}
+    text = {c: value_text(c, df.schema[c].dataType) for c in {*left, *right}}
     return {cross_name(a, b): F.concat(text[a], F.lit("_"), text[b]) for a in left for b in right}
 
 

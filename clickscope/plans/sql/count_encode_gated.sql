@@ -2,34 +2,34 @@
 WITH b AS (
   SELECT *, true AS is_train FROM (SELECT DISTINCT * FROM impressions)
   UNION ALL BY NAME SELECT *, NULL::INTEGER AS click, false AS is_train FROM impressions_test),
-c AS (SELECT instance_id, is_train, coalesce(CAST(CAST(trunc(app_cate_id) AS BIGINT) AS VARCHAR) || '.0', '-1.0') || '_' || coalesce(make, '-1') AS cross_app_cate_id_and_make,
-       coalesce(CAST(CAST(trunc(app_cate_id) AS BIGINT) AS VARCHAR) || '.0', '-1.0') || '_' || coalesce(model, '-1') AS cross_app_cate_id_and_model,
-       coalesce(CAST(CAST(trunc(app_cate_id) AS BIGINT) AS VARCHAR) || '.0', '-1.0') || '_' || coalesce(osv, '-1') AS cross_app_cate_id_and_osv,
-       coalesce(CAST(CAST(trunc(app_cate_id) AS BIGINT) AS VARCHAR) || '.0', '-1.0') || '_' || coalesce(CAST(adid AS VARCHAR), '-1') AS cross_app_cate_id_and_adid,
-       coalesce(CAST(CAST(trunc(app_cate_id) AS BIGINT) AS VARCHAR) || '.0', '-1.0') || '_' || coalesce(advert_name, '-1') AS cross_app_cate_id_and_advert_name,
-       coalesce(CAST(CAST(trunc(app_cate_id) AS BIGINT) AS VARCHAR) || '.0', '-1.0') || '_' || coalesce(CAST(campaign_id AS VARCHAR), '-1') AS cross_app_cate_id_and_campaign_id,
-       coalesce(CAST(CAST(trunc(app_cate_id) AS BIGINT) AS VARCHAR) || '.0', '-1.0') || '_' || coalesce(CAST(creative_id AS VARCHAR), '-1') AS cross_app_cate_id_and_creative_id,
-       coalesce(CAST(CAST(trunc(app_cate_id) AS BIGINT) AS VARCHAR) || '.0', '-1.0') || '_' || coalesce(advert_industry_inner, '-1') AS cross_app_cate_id_and_advert_industry_inner,
-       coalesce(CAST(CAST(trunc(app_cate_id) AS BIGINT) AS VARCHAR) || '.0', '-1.0') || '_' || coalesce(CAST(carrier AS VARCHAR), '-1') AS cross_app_cate_id_and_carrier,
-       coalesce(CAST(CAST(trunc(app_cate_id) AS BIGINT) AS VARCHAR) || '.0', '-1.0') || '_' || coalesce(CAST(nnt AS VARCHAR), '-1') AS cross_app_cate_id_and_nnt,
-       coalesce(CAST(CAST(trunc(app_cate_id) AS BIGINT) AS VARCHAR) || '.0', '-1.0') || '_' || coalesce(CAST(devtype AS VARCHAR), '-1') AS cross_app_cate_id_and_devtype,
-       coalesce(CAST(CAST(trunc(app_cate_id) AS BIGINT) AS VARCHAR) || '.0', '-1.0') || '_' || coalesce(CAST(os AS VARCHAR), '-1') AS cross_app_cate_id_and_os,
-       coalesce(CAST(CAST(trunc(app_cate_id) AS BIGINT) AS VARCHAR) || '.0', '-1.0') || '_' || coalesce(city, '-1') AS cross_app_cate_id_and_city,
-       coalesce(CAST(CAST(trunc(app_cate_id) AS BIGINT) AS VARCHAR) || '.0', '-1.0') || '_' || coalesce(province, '-1') AS cross_app_cate_id_and_province,
-       coalesce(CAST(CAST(trunc(app_id) AS BIGINT) AS VARCHAR) || '.0', '-1.0') || '_' || coalesce(make, '-1') AS cross_app_id_and_make,
-       coalesce(CAST(CAST(trunc(app_id) AS BIGINT) AS VARCHAR) || '.0', '-1.0') || '_' || coalesce(model, '-1') AS cross_app_id_and_model,
-       coalesce(CAST(CAST(trunc(app_id) AS BIGINT) AS VARCHAR) || '.0', '-1.0') || '_' || coalesce(osv, '-1') AS cross_app_id_and_osv,
-       coalesce(CAST(CAST(trunc(app_id) AS BIGINT) AS VARCHAR) || '.0', '-1.0') || '_' || coalesce(CAST(adid AS VARCHAR), '-1') AS cross_app_id_and_adid,
-       coalesce(CAST(CAST(trunc(app_id) AS BIGINT) AS VARCHAR) || '.0', '-1.0') || '_' || coalesce(advert_name, '-1') AS cross_app_id_and_advert_name,
-       coalesce(CAST(CAST(trunc(app_id) AS BIGINT) AS VARCHAR) || '.0', '-1.0') || '_' || coalesce(CAST(campaign_id AS VARCHAR), '-1') AS cross_app_id_and_campaign_id,
-       coalesce(CAST(CAST(trunc(app_id) AS BIGINT) AS VARCHAR) || '.0', '-1.0') || '_' || coalesce(CAST(creative_id AS VARCHAR), '-1') AS cross_app_id_and_creative_id,
-       coalesce(CAST(CAST(trunc(app_id) AS BIGINT) AS VARCHAR) || '.0', '-1.0') || '_' || coalesce(advert_industry_inner, '-1') AS cross_app_id_and_advert_industry_inner,
-       coalesce(CAST(CAST(trunc(app_id) AS BIGINT) AS VARCHAR) || '.0', '-1.0') || '_' || coalesce(CAST(carrier AS VARCHAR), '-1') AS cross_app_id_and_carrier,
-       coalesce(CAST(CAST(trunc(app_id) AS BIGINT) AS VARCHAR) || '.0', '-1.0') || '_' || coalesce(CAST(nnt AS VARCHAR), '-1') AS cross_app_id_and_nnt,
-       coalesce(CAST(CAST(trunc(app_id) AS BIGINT) AS VARCHAR) || '.0', '-1.0') || '_' || coalesce(CAST(devtype AS VARCHAR), '-1') AS cross_app_id_and_devtype,
-       coalesce(CAST(CAST(trunc(app_id) AS BIGINT) AS VARCHAR) || '.0', '-1.0') || '_' || coalesce(CAST(os AS VARCHAR), '-1') AS cross_app_id_and_os,
-       coalesce(CAST(CAST(trunc(app_id) AS BIGINT) AS VARCHAR) || '.0', '-1.0') || '_' || coalesce(city, '-1') AS cross_app_id_and_city,
-       coalesce(CAST(CAST(trunc(app_id) AS BIGINT) AS VARCHAR) || '.0', '-1.0') || '_' || coalesce(province, '-1') AS cross_app_id_and_province,
+c AS (SELECT instance_id, is_train, coalesce(CAST(app_cate_id AS VARCHAR), '-1.0') || '_' || coalesce(make, '-1') AS cross_app_cate_id_and_make,
+       coalesce(CAST(app_cate_id AS VARCHAR), '-1.0') || '_' || coalesce(model, '-1') AS cross_app_cate_id_and_model,
+       coalesce(CAST(app_cate_id AS VARCHAR), '-1.0') || '_' || coalesce(osv, '-1') AS cross_app_cate_id_and_osv,
+       coalesce(CAST(app_cate_id AS VARCHAR), '-1.0') || '_' || coalesce(CAST(adid AS VARCHAR), '-1') AS cross_app_cate_id_and_adid,
+       coalesce(CAST(app_cate_id AS VARCHAR), '-1.0') || '_' || coalesce(advert_name, '-1') AS cross_app_cate_id_and_advert_name,
+       coalesce(CAST(app_cate_id AS VARCHAR), '-1.0') || '_' || coalesce(CAST(campaign_id AS VARCHAR), '-1') AS cross_app_cate_id_and_campaign_id,
+       coalesce(CAST(app_cate_id AS VARCHAR), '-1.0') || '_' || coalesce(CAST(creative_id AS VARCHAR), '-1') AS cross_app_cate_id_and_creative_id,
+       coalesce(CAST(app_cate_id AS VARCHAR), '-1.0') || '_' || coalesce(advert_industry_inner, '-1') AS cross_app_cate_id_and_advert_industry_inner,
+       coalesce(CAST(app_cate_id AS VARCHAR), '-1.0') || '_' || coalesce(CAST(carrier AS VARCHAR), '-1') AS cross_app_cate_id_and_carrier,
+       coalesce(CAST(app_cate_id AS VARCHAR), '-1.0') || '_' || coalesce(CAST(nnt AS VARCHAR), '-1') AS cross_app_cate_id_and_nnt,
+       coalesce(CAST(app_cate_id AS VARCHAR), '-1.0') || '_' || coalesce(CAST(devtype AS VARCHAR), '-1') AS cross_app_cate_id_and_devtype,
+       coalesce(CAST(app_cate_id AS VARCHAR), '-1.0') || '_' || coalesce(CAST(os AS VARCHAR), '-1') AS cross_app_cate_id_and_os,
+       coalesce(CAST(app_cate_id AS VARCHAR), '-1.0') || '_' || coalesce(city, '-1') AS cross_app_cate_id_and_city,
+       coalesce(CAST(app_cate_id AS VARCHAR), '-1.0') || '_' || coalesce(province, '-1') AS cross_app_cate_id_and_province,
+       coalesce(CAST(app_id AS VARCHAR), '-1.0') || '_' || coalesce(make, '-1') AS cross_app_id_and_make,
+       coalesce(CAST(app_id AS VARCHAR), '-1.0') || '_' || coalesce(model, '-1') AS cross_app_id_and_model,
+       coalesce(CAST(app_id AS VARCHAR), '-1.0') || '_' || coalesce(osv, '-1') AS cross_app_id_and_osv,
+       coalesce(CAST(app_id AS VARCHAR), '-1.0') || '_' || coalesce(CAST(adid AS VARCHAR), '-1') AS cross_app_id_and_adid,
+       coalesce(CAST(app_id AS VARCHAR), '-1.0') || '_' || coalesce(advert_name, '-1') AS cross_app_id_and_advert_name,
+       coalesce(CAST(app_id AS VARCHAR), '-1.0') || '_' || coalesce(CAST(campaign_id AS VARCHAR), '-1') AS cross_app_id_and_campaign_id,
+       coalesce(CAST(app_id AS VARCHAR), '-1.0') || '_' || coalesce(CAST(creative_id AS VARCHAR), '-1') AS cross_app_id_and_creative_id,
+       coalesce(CAST(app_id AS VARCHAR), '-1.0') || '_' || coalesce(advert_industry_inner, '-1') AS cross_app_id_and_advert_industry_inner,
+       coalesce(CAST(app_id AS VARCHAR), '-1.0') || '_' || coalesce(CAST(carrier AS VARCHAR), '-1') AS cross_app_id_and_carrier,
+       coalesce(CAST(app_id AS VARCHAR), '-1.0') || '_' || coalesce(CAST(nnt AS VARCHAR), '-1') AS cross_app_id_and_nnt,
+       coalesce(CAST(app_id AS VARCHAR), '-1.0') || '_' || coalesce(CAST(devtype AS VARCHAR), '-1') AS cross_app_id_and_devtype,
+       coalesce(CAST(app_id AS VARCHAR), '-1.0') || '_' || coalesce(CAST(os AS VARCHAR), '-1') AS cross_app_id_and_os,
+       coalesce(CAST(app_id AS VARCHAR), '-1.0') || '_' || coalesce(city, '-1') AS cross_app_id_and_city,
+       coalesce(CAST(app_id AS VARCHAR), '-1.0') || '_' || coalesce(province, '-1') AS cross_app_id_and_province,
        coalesce(inner_slot_id, '-1') || '_' || coalesce(make, '-1') AS cross_inner_slot_id_and_make,
        coalesce(inner_slot_id, '-1') || '_' || coalesce(model, '-1') AS cross_inner_slot_id_and_model,
        coalesce(inner_slot_id, '-1') || '_' || coalesce(osv, '-1') AS cross_inner_slot_id_and_osv,

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+from clickscope.functions.text import value_text
 from clickscope.operators.encoding import label_dictionary
 from clickscope.operators.groups import histogram
 from clickscope.operators.ranking import rank_within
@@ -32,3 +33,9 @@ def test_streams_read_a_folder_of_part_files(spark, sf0001):
         one, parts = job(spark, sf0001), job(spark, folder)
         assert one.count() == parts.count() > 0
         assert one.exceptAll(parts).count() == 0
+
+
+def test_doubles_keep_their_value_as_plain_text(spark):
+    rows = spark.createDataFrame([(19.0,), (6.5,), (12345678.25,), (0.00012,), (None,)], "app_id double")
+    texts = [r[0] for r in rows.select(value_text("app_id", rows.schema["app_id"].dataType)).collect()]
+    assert texts == ["19.0", "6.5", "12345678.25", "0.00012", "-1.0"]
