@@ -33,6 +33,8 @@ from clickscope.session import scratch_path
 # out, then of each level of longer ones.
 SHORT = (4, 8)
 LONG = ((6, 32), (6, 128), (6, 512), (6, 2048), (6, 8192), (6, 32768))
+# Shorter symbols stand in so many places that they single out nothing.
+LEAST_WORDS = 3
 LAST = (1 << 63) - 1
 
 
@@ -84,7 +86,7 @@ def _pairs(s: Symbols, number: int, longest: int) -> Symbols:
 
 
 def parse(texts: Texts, words: np.ndarray, window: int) -> Symbols:
-    """The short symbols of all texts and every longer one, sorted by text."""
+    """The useful short symbols of all texts and every longer one, sorted by text."""
     at = np.arange(len(words))
     s = Symbols(words, at, at + 1, at, at + 1, np.repeat(np.arange(len(texts)), np.diff(texts.first)))
     found, number = [], 0
@@ -94,7 +96,8 @@ def parse(texts: Texts, words: np.ndarray, window: int) -> Symbols:
             # A single symbol would depend on both neighbours if runs were
             # joined too, so the short symbols are made of pairs only.
             s, number = _pairs(_runs(s) if found else s, number + 1, longest), number + 1
-        fresh = np.ones(len(s.name), bool)
+        # Short symbols serve within a window, with all that shaped them.
+        fresh = (s.stop - s.start >= LEAST_WORDS) & (s.high - s.low <= window) & (s.low >= 0)
         if found:
             # Only what this level has made, and only what holds a window.
             was = np.searchsorted(before.start, s.start)
@@ -179,7 +182,7 @@ def _windows(docs: DataFrame, window: int) -> DataFrame:
             repeated[begin[row] + (value >> 1)] = True
             later[begin[row] + (value >> 1)] = value & 1
             # A unique symbol settles the windows that hold all that shaped it.
-            alone = np.flatnonzero(~repeated & (s.stop - s.start < window) & (s.high - s.low <= window) & (s.low >= 0))
+            alone = np.flatnonzero(~repeated & (s.stop - s.start < window))
             edge = np.zeros(len(words) + 2, np.int64)
             np.add.at(edge, np.maximum(s.high[alone] - window, 0), 1)
             np.add.at(edge, s.low[alone] + 1, -1)
