@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickscope.functions.text import value_text
-from clickscope.operators.lookup import attach, broadcast_limit, choose_broadcasts, estimated_bytes, prepare_parts
+from clickscope.operators.lookup import Lookup, attach_all, estimated_bytes, prepare_parts
 from clickscope.operators.ranking import rank_within
 from clickscope.operators.reshape import unpivot
 
@@ -106,41 +106,33 @@ def count_name(group: Sequence[str]) -> str:
     return ("count_" + "_".join(group)).replace("add_", "")
 
 
-def count_encode(df: DataFrame, groups: Sequence[Sequence[str]], min_distinct: int | None = None,
-                 source: DataFrame | None = None) -> DataFrame:
-    """Add ``count_{group}``: rows of ``source`` (default ``df``) sharing the row's
-    value(s); null if any is null.
+def count_lookups(df: DataFrame, groups: Sequence[Sequence[str]], min_distinct: int | None = None) -> list[Lookup]:
+    """Rows of ``df`` per value of each column group, all counted in one scan.
 
-    Every group is counted in the same scan; the counts are joined back per
-    group, each lookup broadcast when its checked size allows. With
-    ``min_distinct``, groups with at most that many distinct values get no column.
+    With ``min_distinct``, groups with at most that many distinct values get no lookup.
     """
+    keys = {count_name(g): group_text(df, g) for g in groups}
+    if not keys:
+        return []
+    long = value_counts_long(df.select(*[k.alias(n) for n, k in keys.items()]), list(keys))
+    counts, sizes, text_bytes = prepare_parts(long, "column")
+    looks = []
+    for n, key in keys.items():
+        if min_distinct is None or sizes.get(n, 0) > min_distinct:
+            table = counts.where(F.col("column") == n).select(F.col("value").alias("key"), F.col("count").cast("bigint").alias(n))
+            looks.append(Lookup(key, table, estimated_bytes(table, sizes.get(n, 0), text_bytes.get(n, 0))))
+    return looks
+
+
+def count_encode(df: DataFrame, groups: Sequence[Sequence[str]], min_distinct: int | None = None) -> DataFrame:
+    """Add ``count_{group}``: rows of ``df`` sharing the row's value(s); null if any is null."""
     valid = []
     for g in groups:
         if len(set(g)) != len(g):
             log.warning("count encoding skipped: %s names a column twice", list(g))
         else:
             valid.append(list(g))
-    groups = valid
-    if not groups:
-        return df
-    names = [count_name(g) for g in groups]
-    df = df.drop(*[n for n in names if n in df.columns])
-    keyed = df.withColumns({f"_k_{n}": group_text(df, g) for n, g in zip(names, groups)})
-    counted = keyed if source is None else source.withColumns(
-        {f"_k_{n}": group_text(source, g) for n, g in zip(names, groups)})
-    counts, sizes, text_bytes = prepare_parts(value_counts_long(counted, [f"_k_{n}" for n in names]),
-                                              "column")
-    kept = [n for n in names if min_distinct is None or sizes.get(f"_k_{n}", 0) > min_distinct]
-    looks = {n: counts.where(F.col("column") == f"_k_{n}").select(
-        F.col("value").alias(f"_v_{n}"), F.col("count").cast("bigint").alias(n)) for n in kept}
-    chosen = choose_broadcasts({n: estimated_bytes(looks[n], sizes.get(f"_k_{n}", 0), text_bytes.get(f"_k_{n}", 0))
-                                for n in kept}, broadcast_limit(df))
-    out = keyed.drop(*[f"_k_{n}" for n in names if n not in looks])
-    for n in kept:
-        out = attach(out, looks[n], F.col(f"_k_{n}") == F.col(f"_v_{n}"), "left",
-                     broadcast=n in chosen).drop(f"_v_{n}", f"_k_{n}")
-    return out
+    return attach_all(df.drop(*map(count_name, valid)), count_lookups(df, valid, min_distinct))
 
 
 def label_dictionary(df: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
@@ -170,15 +162,12 @@ def apply_dictionary(df: DataFrame, dictionary: DataFrame, columns: Sequence[str
                      suffix: str = "_code") -> DataFrame:
     """Add ``{c}{suffix}`` for each column from a (column, value, code) dictionary."""
     dictionary, sizes, text_bytes = prepare_parts(dictionary, "column")
-    looks = {c: dictionary.where(F.col("column") == c).select(
-        F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"{c}{suffix}")) for c in columns}
-    chosen = choose_broadcasts({c: estimated_bytes(looks[c], sizes.get(c, 0), text_bytes.get(c, 0))
-                                for c in columns}, broadcast_limit(df))
-    out = df
+    looks = []
     for c in columns:
-        key = value_text(c, df.schema[c].dataType, null_text=None)
-        out = attach(out, looks[c], key == F.col(f"_v_{c}"), "left", broadcast=c in chosen).drop(f"_v_{c}")
-    return out
+        table = dictionary.where(F.col("column") == c).select(F.col("value").alias("key"), F.col("code").alias(f"{c}{suffix}"))
+        looks.append(Lookup(value_text(c, df.schema[c].dataType, null_text=None), table,
+                            estimated_bytes(table, sizes.get(c, 0), text_bytes.get(c, 0))))
+    return attach_all(df, looks)
 
 
 def two_way_pairs(a_keys: Sequence[str], b_cols: Sequence[str]) -> list[tuple[str, str]]:
@@ -219,32 +208,26 @@ def _two_way_features(pairs: Sequence[tuple[str, str]]) -> dict[str, list[str]]:
     return by_key
 
 
-def attach_two_way(df: DataFrame, pairs: Sequence[tuple[str, str]],
-                   source: DataFrame | None = None) -> DataFrame:
-    """Wide form: add both distinct-partner counts of every pair as columns,
-    counted over ``source`` (default ``df``).
+def two_way_lookups(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> list[Lookup]:
+    """Both distinct-partner counts of every pair.
 
     Features keyed by the same column are pivoted into one lookup row per key
     value, so each key column costs one join however many features it keys.
     """
-    lookup, sizes, text_bytes = prepare_parts(two_way_lookup(df if source is None else source, pairs),
-                                              "feature")
-    features = _two_way_features(pairs)
-    wides, nbytes = {}, {}
-    for key_col, names in features.items():
-        wide = (lookup.where(F.col("feature").isin(names)).groupBy(F.col("key").alias(f"_k_{key_col}"))
-                .pivot("feature", names).agg(F.first("value")))
-        wides[key_col] = wide.select(f"_k_{key_col}", *[F.col(n).cast("bigint") for n in names])
+    lookup, sizes, text_bytes = prepare_parts(two_way_lookup(df, pairs), "feature")
+    looks = []
+    for key_col, names in _two_way_features(pairs).items():
+        wide = lookup.where(F.col("feature").isin(names)).groupBy("key").pivot("feature", names).agg(F.first("value"))
+        wide = wide.select("key", *[F.col(n).cast("bigint") for n in names])
         # Every key value with a non-null key has a row for each of its features.
-        nbytes[key_col] = estimated_bytes(wides[key_col], max(sizes.get(n, 0) for n in names),
-                                          max(text_bytes.get(n, 0) for n in names))
-    chosen = choose_broadcasts(nbytes, broadcast_limit(df))
-    out = df
-    for key_col in features:
-        text = value_text(key_col, df.schema[key_col].dataType, null_text=None)
-        out = attach(out, wides[key_col], text == F.col(f"_k_{key_col}"), "left",
-                     broadcast=key_col in chosen).drop(f"_k_{key_col}")
-    return out
+        size = estimated_bytes(wide, max(sizes.get(n, 0) for n in names), max(text_bytes.get(n, 0) for n in names))
+        looks.append(Lookup(value_text(key_col, df.schema[key_col].dataType, null_text=None), wide, size))
+    return looks
+
+
+def attach_two_way(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Wide form: add both distinct-partner counts of every pair as columns."""
+    return attach_all(df, two_way_lookups(df, pairs))
 
 
 def nunique_two_way(df: DataFrame, pairs: Sequence[tuple[str, str]],

@@ -7,17 +7,23 @@ its own part. Its checked size then decides
 the join: when its row count times its row width stays under a byte limit it
 is broadcast and the large side is not shuffled at all; above that, a shuffle
 join runs and adaptive execution splits skewed partitions of the large side.
+
+Many lookups at once go through ``attach_all``. Those too large to broadcast
+meet narrow rows of (row number, lookup, key) there, so a wide table is
+shuffled once, by row number, and not once for each lookup.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickscope.session import materialize, scratch_path
+from clickscope.session import materialize, scratch_path, store
 
 # Session setting that overrides the broadcast limit (bytes).
 BROADCAST_BYTES_CONF = "spark.clickscope.broadcastBytes"
@@ -103,7 +109,7 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_BROADCAST_BYTES
 
 
-def choose_broadcasts(sizes: dict[str, int], limit: int) -> set[str]:
+def choose_broadcasts(sizes: dict, limit: int) -> set:
     """Names of the lookups to broadcast in one chain of joins.
 
     Joins chained over the same rows run in one stage, where every broadcast
@@ -137,3 +143,45 @@ def attach(df: DataFrame, lookup: DataFrame, on: str | Sequence[str] | Column, h
         limit = limit_bytes if limit_bytes is not None else broadcast_limit(df)
         broadcast = estimated_bytes(lookup, rows, text_bytes) <= limit
     return df.join(F.broadcast(lookup) if broadcast else lookup, on, how)
+
+
+class Lookup(NamedTuple):
+    """Values to attach where a row's ``key`` equals the ``key`` column of ``table``."""
+
+    key: Column
+    table: DataFrame
+    bytes: int
+
+    @property
+    def values(self) -> list[str]:
+        return [c for c in self.table.columns if c != "key"]
+
+
+def attach_all(df: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    """Add the numeric value columns of every lookup; null where a key is null or unknown."""
+    df = df.drop(*[v for look in lookups for v in look.values])
+    chosen = choose_broadcasts({k: look.bytes for k, look in enumerate(lookups)}, broadcast_limit(df))
+    large = [look for k, look in enumerate(lookups) if k not in chosen]
+    out = _gather(df, large) if large else df
+    for k in sorted(chosen):
+        table = lookups[k].table.withColumnRenamed("key", "_key")
+        out = out.join(F.broadcast(table), lookups[k].key == F.col("_key"), "left").drop("_key")
+    return out
+
+
+def _gather(df: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    """Attach lookups of any size with one shuffle of the wide rows.
+
+    Values travel as doubles, which hold counts and codes exactly up to 2**53.
+    """
+    # Stored, so that a task that runs again finds the same row numbers.
+    numbered = store(df.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    keys = F.array(*[F.struct(F.lit(k).alias("part"), look.key.alias("key")) for k, look in enumerate(lookups)])
+    narrow = numbered.select("_row", F.inline(keys)).where(F.col("key").isNotNull())
+    tables = [look.table.select(F.lit(k).alias("part"), "key", F.array(*[F.col(v).cast("double") for v in look.values]).alias("found"))
+              for k, look in enumerate(lookups)]
+    found = narrow.join(reduce(DataFrame.union, tables), ["part", "key"]).groupBy("_row").agg(
+        F.map_from_entries(F.collect_list(F.struct("part", "found"))).alias("_found"))
+    values = [F.col("_found")[k][j].cast(look.table.schema[v].dataType).alias(v)
+              for k, look in enumerate(lookups) for j, v in enumerate(look.values)]
+    return numbered.join(found, "_row", "left").select(*df.columns, *values)

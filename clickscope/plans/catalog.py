@@ -81,4 +81,7 @@ JOBS = {
     "ctr_by_hour_and_ad": reports.ctr_by_hour_and_ad,
     "ctr_by_os_version": reports.ctr_by_os_version,
     "score_calibration": scoring.score_calibration,
+    "user_history": features.user_history,
+    "blend_submission": scoring.blend_submission,
+    "feature_importance": model.feature_importance,
 }

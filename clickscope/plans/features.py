@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickscope.operators import encoding
+from clickscope.operators import encoding, users
 from clickscope.plans.rows import KEY, both_logs
 from clickscope.session import scratch_path
 
@@ -99,3 +99,10 @@ def user_key_nunique(spark: SparkSession, data_dir: str) -> DataFrame:
                                                        "user_tags"]))
     out = encoding.attach_two_way(df, [("adid", "user_id")])
     return out.select(*KEY, "adid_user_id_nuq_num", "user_id_adid_nuq_num")
+
+
+def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier impressions, clicks and views of the same ad by each impression's user, and the time since the last."""
+    rows = both_logs(spark, data_dir, ["click", "adid", "time", "model", "make", "city", "province", "user_tags"])
+    rows = encoding.user_key(rows).select(*KEY, "click", "adid", "time", "user_id")
+    return users.history(rows).select(*KEY, "prior_impressions", "prior_clicks", "prior_same_ad", "seconds_since_last")

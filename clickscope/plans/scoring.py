@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.operators import scores
 from clickscope.operators.logs import dedupe_labelled
 from clickscope.plans.common import impressions, impressions_test, score_runs
+from clickscope.session import scratch_path, store
+from clickscope.sources.logs import write_submission
 
 
 def ensemble_from_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +55,19 @@ def score_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> Dat
     """Mean predicted score against observed click share per score decile of each run's validation scores."""
     labels = dedupe_labelled(impressions(spark, data_dir), ["click"])
     return scores.calibration(score_runs(spark, data_dir), labels, bins)
+
+
+def blend_submission(spark: SparkSession, data_dir: str, weights: dict[int, float] | None = None,
+                     out_dir: str | None = None) -> DataFrame:
+    """All stored runs blended by weight into one score per unlabelled impression.
+
+    Writes ``submission`` (CSV) and ``report`` (JSON: impressions, those
+    without a score, mean predicted score) below ``out_dir``.
+    """
+    out_dir = out_dir or scratch_path(spark, "blend")
+    blended = store(scores.blend(score_runs(spark, data_dir), impressions_test(spark, data_dir), weights), "blended")
+    write_submission(blended, os.path.join(out_dir, "submission"))
+    blended.agg(F.count(F.lit(1)).alias("impressions"), F.count_if(F.col("n_runs") == 0).alias("without_score"),
+                F.avg("predicted_score").alias("mean_predicted_score")
+                ).write.mode("overwrite").json(os.path.join(out_dir, "report"))
+    return blended

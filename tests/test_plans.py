@@ -2,6 +2,7 @@
 
 import pytest
 
+from clickscope.operators import encoding
 from clickscope.plans.catalog import JOBS
 
 PLAN_JOBS = ["ctr_by_group", "value_counts", "column_profile", "dependencies", "clean_version",
@@ -40,3 +41,19 @@ def test_no_unpartitioned_window_over_rows(spark, sf001, name):
     for line in text.splitlines():
         if "Window" in line and "SinglePartition" in line:
             raise AssertionError(line)
+
+
+def test_wide_rows_are_shuffled_once_for_all_large_lookups(spark):
+    rows = spark.createDataFrame([(k, k % 3, None if k % 5 == 0 else k % 7) for k in range(50)], "id int, a int, b int")
+    groups = [["a"], ["b"], ["a", "b"]]
+    want = sorted(map(str, encoding.count_encode(rows, groups).collect()))
+    for name in ("spark.clickscope.broadcastBytes", "spark.sql.autoBroadcastJoinThreshold"):
+        spark.conf.set(name, "-1")
+    try:
+        shuffled = encoding.count_encode(rows, groups)
+        # One join finds the values by key, the other takes them to the wide rows.
+        assert plan_text(shuffled).count("SortMergeJoin") == 2
+        assert sorted(map(str, shuffled.collect())) == want
+    finally:
+        for name in ("spark.clickscope.broadcastBytes", "spark.sql.autoBroadcastJoinThreshold"):
+            spark.conf.unset(name)
