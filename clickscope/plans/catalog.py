@@ -76,6 +76,7 @@ JOBS = {
     "train_fold_models": model.train_fold_models,
     "train_score_submission": model.train_score_submission,
     "tag_drift": tags.tag_drift,
+    "tag_vectors": tags.tag_vectors,
     "ctr_by_brand": reports.ctr_by_brand,
     "fold_label_balance": scoring.fold_label_balance,
     "ctr_by_hour_and_ad": reports.ctr_by_hour_and_ad,

@@ -10,6 +10,7 @@ from clickscope.operators import tokens
 from clickscope.operators.logs import dedupe_labelled
 from clickscope.plans.common import impressions
 from clickscope.plans.rows import KEY, both_logs
+from clickscope.session import store
 
 
 def labelled_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +50,13 @@ def tag_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     vocab = tokens.vocabulary(labelled_tags(spark, data_dir))
     rows = both_logs(spark, data_dir, ["user_tags"])
     return tokens.vocabulary_drift(rows, vocab, KEY)
+
+
+def tag_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dense vector for every tag of the labelled log, learned from the tags beside it.
+
+    Also writes the mean tag vector of every impression of both logs.
+    """
+    vectors = store(tokens.token_vectors(labelled_tags(spark, data_dir)), "tag-vectors")
+    store(tokens.mean_vectors(both_logs(spark, data_dir, ["user_tags"]), vectors, KEY), "impression-tag-vectors")
+    return vectors
