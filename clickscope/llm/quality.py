@@ -6,13 +6,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickscope.llm.rows import DECISION_BYTES, drop_lines, row_keys, with_decisions
 from clickscope.llm.words import SpanHash, Texts, covered, repeats, slices
 from clickscope.operators.lookup import attach
-from clickscope.session import scratch_path
+from clickscope.session import scratch_path, store
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -75,24 +75,46 @@ def measure(docs: DataFrame) -> DataFrame:
                            + ", ".join(f"{m} bigint" for m in MEASURES) + ", keys array<bigint>, line_words array<int>")
 
 
-def frequent_lines(measured: DataFrame, max_docs: int) -> DataFrame:
-    """(host, key) of the lines in more than ``max_docs`` different documents of a host.
+def _widespread(lines: DataFrame, document: str, max_docs: int) -> DataFrame:
+    """(host, key) of the lines that a host has with more than ``max_docs`` values of ``document``.
 
-    Copies of one document count once: documents are told apart by the
-    smallest key among their other lines, which copies share and unrelated
-    pages with the same boilerplate don't. Rows are reduced to distinct ones
-    before they are counted, so a line that a third of all documents carry is
-    only a few partial counts per task.
+    Rows are reduced to distinct ones before they are counted, so a line that
+    a third of all documents carry is only a few partial counts per task.
     """
-    distinct = F.array_sort(F.array_distinct(F.filter("keys", lambda k: k.isNotNull())))
-    rows = measured.select("host", distinct.alias("keys")).select(
-        "host", F.explode("keys").alias("key"), F.get("keys", F.lit(0)).alias("low"), F.get("keys", F.lit(1)).alias("next"))
-    document = F.when(F.col("key") == F.col("low"), F.col("next")).otherwise(F.col("low"))
-    return (rows.select("host", "key", document.alias("document")).distinct()
+    return (lines.select("host", "key", document).distinct()
             .groupBy("host", "key").agg(F.count(F.lit(1)).alias("documents"))
             .where(F.col("documents") > max_docs).select("host", "key"))
 
 
+def _combined(keys: Column) -> Column:
+    """One key for a set of lines; combining it with some of them again takes these out."""
+    return F.aggregate(F.array_distinct(keys), F.lit(0).cast("bigint"), lambda h, k: h.bitwiseXOR(k))
+
+
+def boilerplate(measured: DataFrame, max_docs: int, min_words: int) -> DataFrame:
+    """(id, row, removed): the lines of each document that its host repeats around different texts.
+
+    A line in more than ``max_docs`` documents of a host is widespread. It is
+    boilerplate if more than ``max_docs`` of these have at least ``min_words``
+    words of their own beside all widespread lines. Near copies of one page
+    don't: most of their lines are widespread, so little is their own.
+    Documents with the same lines count once, and so do those with the same
+    lines of their own.
+    """
+    page = _combined(F.filter("keys", lambda k: k.isNotNull()))
+    lines = measured.select("host", "id", "row", "n_words", page.alias("page"), F.posexplode(F.arrays_zip("keys", "line_words")).alias("line", "at"))
+    lines = lines.where("at.keys is not null").select(
+        "host", "id", "row", "n_words", "page", "line", F.col("at.keys").alias("key"), F.col("at.line_words").alias("words"))
+    # Equal rows share (id, row): each of their lines counts once.
+    shared = store(attach(lines, _widespread(lines, "page", max_docs), ["host", "key"], "inner")
+                   .groupBy("host", "id", "row", "n_words", "page").agg(F.collect_set(F.struct("line", "key", "words")).alias("shared")), "shared-lines")
+    own_words = F.col("n_words") - F.aggregate("shared", F.lit(0).cast("bigint"), lambda n, x: n + x["words"])
+    own = F.col("page").bitwiseXOR(_combined(F.col("shared.key")))
+    carriers = shared.where(own_words >= min_words).select("host", own.alias("own"), F.explode("shared.key").alias("key"))
+    return (attach(shared.select("host", "id", "row", F.inline("shared")), _widespread(carriers, "own", max_docs), ["host", "key"], "inner")
+            .groupBy("id", "row").agg(F.collect_list(F.struct("line", "words")).alias("removed")))
+
+
 def judge(docs: DataFrame, max_docs: int = 50, min_words: int = 20, max_repeat_pct: int = 30) -> DataFrame:
     """Measures and verdict of every row: (doc_id, id, row, measures, base_failed, kept, lines).
 
@@ -100,18 +122,14 @@ def judge(docs: DataFrame, max_docs: int = 50, min_words: int = 20, max_repeat_p
     once if it has fewer than ``min_words`` words or if more than
     ``max_repeat_pct`` percent of them lie in repeated windows of eight
     words; it is depleted, and not kept either, if fewer than ``min_words``
-    are left without the lines that its host repeats in more than
+    are left without the ``boilerplate`` of its host, lines in more than
     ``max_docs`` different documents. Null and empty texts have no words and
     fail. A null source is a host of its own. Repeated rows get equal results.
     """
     path = scratch_path(docs.sparkSession, "measures")
     measure(docs).write.parquet(path)
     measured = docs.sparkSession.read.parquet(path)
-    lines = measured.select("host", "id", "row", F.posexplode(F.arrays_zip("keys", "line_words")).alias("line", "at"))
-    lines = lines.select("host", "id", "row", "line", F.col("at.keys").alias("key"), F.col("at.line_words").alias("words"))
-    removals = (attach(lines.where("key is not null"), frequent_lines(measured, max_docs), ["host", "key"], "inner")
-                # Equal rows share a key: each of their lines counts once.
-                .groupBy("id", "row").agg(F.collect_set(F.struct("line", "words")).alias("removed")))
+    removals = boilerplate(measured, max_docs, min_words)
     judged = attach(measured.drop("keys", "line_words", "host"), removals, ["id", "row"], "left", limit_bytes=DECISION_BYTES)
     lost = F.coalesce(F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, x: n + x["words"]), F.lit(0))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words"))
