@@ -69,11 +69,15 @@ class Templates:
         bigrams = SpanHash(texts.word_hashes())(first, first + 2)
         self.bigrams = [np.unique(bigrams[text == k]) for k in range(len(pairs))]
         self.all = np.unique(bigrams)
+        self.lengths = np.bincount(text, minlength=len(pairs))
+        self.sizes = np.array([len(b) for b in self.bigrams])
+        self.member = np.array([np.isin(self.all, b) for b in self.bigrams])
 
     def search(self, column: pa.Array) -> Iterator[tuple[int, str, float, int, int]]:
         """(text, licence, Dice coefficient, first line, last line) of each match.
 
-        Compared are single lines, paragraphs (lines up to an empty one) and whole texts.
+        Compared are single lines, paragraphs (lines up to an empty one), whole texts, and
+        runs of as many words as the template has, wherever lines and paragraphs break.
         """
         texts = Texts(column, OTHER, FOLD)
         text, first = texts.windows(2)
@@ -106,6 +110,32 @@ class Templates:
                         dice = 2 * np.isin(inside, template).sum() / (len(inside) + len(template))
                         if dice >= self.similarity:
                             yield int(t), name, float(dice), *span
+            known = self.all[at[begin:end]] == bigrams[begin:end]
+            for k, dice, low, high in self._windows(bigrams[begin:end], at[begin:end], known):
+                yield int(t), self.names[k], dice, int(word_line[first[begin + low]]), int(word_line[first[begin + high] + 1])
+
+    def _windows(self, own: np.ndarray, at: np.ndarray, known: np.ndarray) -> Iterator[tuple[int, float, int, int]]:
+        """(template, Dice coefficient, first and last shared bigram) of each template's best window in one text."""
+        shared = self.member[:, np.unique(at[known])].sum(axis=1)
+        # The window has at least the shared bigrams.
+        possible = np.flatnonzero(2 * shared >= self.similarity * (shared + self.sizes))
+        if not len(possible):
+            return
+        places = np.arange(len(own))
+        order = np.argsort(own, kind="stable")
+        before = np.full(len(own), -1)
+        before[order[1:]] = np.where(own[order[1:]] == own[order[:-1]], order[:-1], -1)
+        for k in possible:
+            length, hit = self.lengths[k], self.member[k][at] & known
+            # A bigram is new to the windows that begin after its last occurrence and reach it.
+            begin = np.maximum(before + 1, places - length + 1)
+            inside = np.cumsum(np.bincount(begin, minlength=len(own))) - places
+            common = np.cumsum(np.bincount(begin[hit], minlength=len(own))) - (np.cumsum(hit) - hit)
+            dice = 2 * common / (inside + self.sizes[k])
+            best = int(np.argmax(dice))
+            if dice[best] >= self.similarity:
+                found = best + np.flatnonzero(hit[best:best + length])
+                yield int(k), float(dice[best]), int(found[0]), int(found[-1])
 
 
 def text_of(texts: Texts) -> np.ndarray:
@@ -116,9 +146,9 @@ def text_of(texts: Texts) -> np.ndarray:
 def scan(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, licence, dice, first_line, last_line): the licences found in each document.
 
-    A line, a paragraph or the whole text matches a template if the Dice
-    coefficient of their sets of word bigrams is at least ``similarity``;
-    templates whose size alone rules that out are not compared. Case,
+    A line, a paragraph, the whole text or any run of as many words as the
+    template has matches it if the Dice coefficient of their sets of word
+    bigrams is at least ``similarity``; templates whose size alone rules that out are not compared. Case,
     punctuation and white space don't matter. A licence is reported once for each
     document, at its best match (the first of equal ones). Null and empty texts
     have none; repeated rows give repeated matches.
