@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from clickscope.llm.components import components
 from clickscope.llm.rows import row_keys, with_decisions
 from clickscope.llm.words import slices
-from clickscope.session import scratch_path
+from clickscope.operators.lookup import attach
+from clickscope.session import scratch_path, store
 
 BLOCKS = ((0, 21), (21, 21), (42, 22))
 GOLAY_POLYNOMIAL = 0b101011100011
@@ -208,10 +209,25 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
 
 
 def one_of_each(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """The document with the smallest doc_id of each group of ``near_duplicates``, with all columns.
+    """One row of each group of near copies, with all columns.
 
-    Rows that share a doc_id are one document and stay together.
+    Groups are linked by fingerprint alone, so rows without doc_id belong to
+    them too, and different texts that share a doc_id don't. The row with the
+    smallest doc_id stays, one without doc_id only if no row has any; of
+    repeated rows one stays.
     """
-    copies = _grouped(docs, shingle, max_bits).where("not doc_id <=> component_id")
-    decided = with_decisions(docs, copies.select("id", "row", F.lit(True).alias("copy")).distinct())
-    return decided.where("copy is null").select("doc.*")
+    rows = store(fingerprints(docs, shingle), "fingerprints")
+    distinct = store(rows.select("fp", F.col("fp").alias("node")).distinct(), "distinct-fingerprints")
+    linked = components(near_links(distinct, max_bits))
+    named = distinct.join(linked, "node", "left").select("fp", F.coalesce("component", "node").alias("group"))
+    grouped = store(rows.join(named, "fp").select("group", "id", "row", F.struct(F.col("doc_id").isNull(), "id", "row").alias("rank")), "grouped")
+    several = grouped.groupBy("group").agg(F.min("rank").alias("least"), F.count(F.lit(1)).alias("rows")).where("rows > 1").select("group", "least")
+    decisions = store(attach(grouped, several, "group", "inner").groupBy("id", "row")
+                      .agg(F.max(F.col("rank") != F.col("least")).alias("copy"), F.count(F.lit(1)).alias("rows"))
+                      .where("copy or rows > 1").select("id", "row", "copy"), "copies")
+    kept = with_decisions(docs, decisions).where("copy is null").select("doc.*")
+    # Rows to keep that are repeated; only these are shuffled.
+    repeated = decisions.where("not copy")
+    if not repeated.limit(1).count():
+        return kept
+    return kept.union(with_decisions(docs, repeated).where("copy is not null").dropDuplicates(["id", "row"]).select("doc.*"))
