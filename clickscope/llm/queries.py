@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.llm import decontaminate, language, licences, line_dedup, mixing, quality, simhash, substring_dedup, token_counts, warc
+from clickscope.llm import (decontaminate, filter_audit, language, licences, line_dedup, mixing, quality, simhash, substring_dedup,
+                            token_counts, warc, whitening)
 from clickscope.session import scratch_path
 from clickscope.sources.logs import table_path
 
@@ -79,3 +80,13 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     models = language.learn(docs.where(fold != 0))
     found = language.identify(docs, models)
     return found.select("doc_id", (fold == 0).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove from each source, in every order they can be applied."""
+    return filter_audit.audit(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in eight uncorrelated components of variance one."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"), wanted=8)
