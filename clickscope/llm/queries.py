@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.llm import (decontaminate, filter_audit, language, licences, line_dedup, mixing, quality, simhash, substring_dedup,
-                            token_counts, warc, whitening)
+from clickscope.llm import (decontaminate, filter_audit, language, licences, line_dedup, mixing, personal_data, quality, simhash,
+                            substring_dedup, token_counts, warc, whitening)
 from clickscope.session import scratch_path
 from clickscope.sources.logs import table_path
 
@@ -90,3 +90,11 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding in eight uncorrelated components of variance one."""
     return whitening.whiten(_table(spark, data_dir, "embeddings"), wanted=8)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much personal data every document holds, and where it stands."""
+    found = personal_data.find(_table(spark, data_dir, "documents"))
+    counts = [F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(personal_data.written(F.col("base")), 256).alias("base_sha256"),
+                        personal_data.written(F.sort_array(F.concat("base", "added"))).alias("spans"), F.size("added").alias("n_added"))
