@@ -61,6 +61,19 @@ def clean_version(df: DataFrame, column: str = "osv", out: str = "osv_clean",
     return joined.drop("_raw")
 
 
+def frequent_versions(df: DataFrame, column: str = "osv", rare_limit: int = 2) -> DataFrame:
+    """``version``: every first-pass version held by more than ``rare_limit`` rows."""
+    return (df.groupBy(version_text(column).alias("version")).agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("version").isNotNull() & (F.col("n") > rare_limit)).select("version"))
+
+
+def clean_known_version(df: DataFrame, versions: DataFrame, column: str = "osv") -> DataFrame:
+    """``column`` in its three-part form; versions missing from ``versions`` count as rare."""
+    known = attach(df.withColumn("_pre", version_text(column)), versions.select(F.col("version").alias("_known")),
+                   F.col("_pre") == F.col("_known"))
+    return known.withColumn(column, version_three_parts("_known")).drop("_pre", "_known")
+
+
 def clean_brand(df: DataFrame, column: str = "make", out: str = "make_clean") -> DataFrame:
     return df.withColumn(out, brand(column))
 
@@ -114,13 +127,16 @@ def narrow_int16(df: DataFrame, columns: Sequence[str] = NARROW_COLUMNS) -> Data
 def clean_device_columns(df: DataFrame, counts_from: DataFrame | None = None) -> DataFrame:
     """Clean osv, make and model in place, map os 0 to 1, then fill missing make/model with '-1'."""
     out = clean_version(df, "osv", "_osv", counts_from)
-    out = out.withColumns({
+    return clean_device_names(out.withColumn("osv", F.col("_osv")).drop("_osv"))
+
+
+def clean_device_names(df: DataFrame) -> DataFrame:
+    """Clean make and model in place, missing ones as '-1', and map os 0 to 1."""
+    return df.withColumns({
         "os": F.when(F.col("os") == 0, F.lit(1)).otherwise(F.col("os")).cast("int"),
-        "osv": F.col("_osv"),
         "make": F.coalesce(brand("make"), F.lit("-1")),
         "model": F.coalesce(model_name("model"), F.lit("-1")),
     })
-    return out.drop("_osv")
 
 
 def device_cleaning_audit(df: DataFrame) -> DataFrame:

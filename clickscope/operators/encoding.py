@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickscope.functions.text import value_text
-from clickscope.operators.lookup import Lookup, attach_all, estimated_bytes, prepare_parts
+from clickscope.operators.lookup import Lookup, PrepareParts, attach_all, estimated_bytes, prepare_parts
 from clickscope.operators.ranking import rank_within
 from clickscope.operators.reshape import unpivot
 
@@ -106,7 +106,8 @@ def count_name(group: Sequence[str]) -> str:
     return ("count_" + "_".join(group)).replace("add_", "")
 
 
-def count_lookups(df: DataFrame, groups: Sequence[Sequence[str]], min_distinct: int | None = None) -> list[Lookup]:
+def count_lookups(df: DataFrame, groups: Sequence[Sequence[str]], min_distinct: int | None = None,
+                  prepare: PrepareParts = prepare_parts) -> list[Lookup]:
     """Rows of ``df`` per value of each column group, all counted in one scan.
 
     With ``min_distinct``, groups with at most that many distinct values get no lookup.
@@ -115,7 +116,7 @@ def count_lookups(df: DataFrame, groups: Sequence[Sequence[str]], min_distinct:
     if not keys:
         return []
     long = value_counts_long(df.select(*[k.alias(n) for n, k in keys.items()]), list(keys))
-    counts, sizes, text_bytes = prepare_parts(long, "column")
+    counts, sizes, text_bytes = prepare(long, "column")
     looks = []
     for n, key in keys.items():
         if min_distinct is None or sizes.get(n, 0) > min_distinct:
@@ -158,10 +159,10 @@ def label_dictionary(df: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> D
     return ranked.select("column", "value", F.col("code").cast("int").alias("code"))
 
 
-def apply_dictionary(df: DataFrame, dictionary: DataFrame, columns: Sequence[str],
-                     suffix: str = "_code") -> DataFrame:
+def apply_dictionary(df: DataFrame, dictionary: DataFrame | None, columns: Sequence[str],
+                     suffix: str = "_code", prepare: PrepareParts = prepare_parts) -> DataFrame:
     """Add ``{c}{suffix}`` for each column from a (column, value, code) dictionary."""
-    dictionary, sizes, text_bytes = prepare_parts(dictionary, "column")
+    dictionary, sizes, text_bytes = prepare(dictionary, "column")
     looks = []
     for c in columns:
         table = dictionary.where(F.col("column") == c).select(F.col("value").alias("key"), F.col("code").alias(f"{c}{suffix}"))
@@ -208,13 +209,13 @@ def _two_way_features(pairs: Sequence[tuple[str, str]]) -> dict[str, list[str]]:
     return by_key
 
 
-def two_way_lookups(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> list[Lookup]:
+def two_way_lookups(df: DataFrame, pairs: Sequence[tuple[str, str]], prepare: PrepareParts = prepare_parts) -> list[Lookup]:
     """Both distinct-partner counts of every pair.
 
     Features keyed by the same column are pivoted into one lookup row per key
     value, so each key column costs one join however many features it keys.
     """
-    lookup, sizes, text_bytes = prepare_parts(two_way_lookup(df, pairs), "feature")
+    lookup, sizes, text_bytes = prepare(two_way_lookup(df, pairs), "feature")
     looks = []
     for key_col, names in _two_way_features(pairs).items():
         wide = lookup.where(F.col("feature").isin(names)).groupBy("key").pivot("feature", names).agg(F.first("value"))

@@ -15,7 +15,7 @@ shuffled once, by row number, and not once for each lookup.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -57,22 +57,29 @@ def measure(stored: DataFrame) -> tuple[int, int]:
     return row["n"], row["b"]
 
 
-def prepare_parts(lookup: DataFrame, by: str) -> tuple[DataFrame, dict[str, int], dict[str, int]]:
+# A long lookup table stored in parts, with the rows and the text bytes of each part.
+Parts = tuple[DataFrame, dict[str, int], dict[str, int]]
+PrepareParts = Callable[[DataFrame | None, str], Parts]
+
+
+def measure_parts(stored: DataFrame, by: str) -> Parts:
+    """A stored table with the row count and the text bytes of each part (keys such as tag lists can be far longer than ids)."""
+    parts = stored.groupBy(by).agg(F.count(F.lit(1)).alias("n"),
+                                   _text_bytes(stored, skip=[by]).alias("b")).collect()
+    return stored, {r[by]: r["n"] for r in parts}, {r[by]: r["b"] for r in parts}
+
+
+def prepare_parts(lookup: DataFrame, by: str) -> Parts:
     """Write a long lookup table (many features, one text column ``by`` naming
     the feature) as Parquet partitioned by ``by`` below the shared folder.
 
-    Returns the stored table, the row count of each part and the text bytes
-    of each part (keys such as tag lists can be far longer than ids). A join
-    that filters on ``by`` reads only its own part (partition pruning), so
+    A join that filters on ``by`` reads only its own part (partition pruning), so
     attaching many features from one table does not rescan it per feature.
     """
     spark = lookup.sparkSession
     path = scratch_path(spark, "lookup")
     lookup.write.partitionBy(by).parquet(path)
-    stored = spark.read.schema(lookup.schema).parquet(path)
-    parts = stored.groupBy(by).agg(F.count(F.lit(1)).alias("n"),
-                                   _text_bytes(stored, skip=[by]).alias("b")).collect()
-    return stored, {r[by]: r["n"] for r in parts}, {r[by]: r["b"] for r in parts}
+    return measure_parts(spark.read.schema(lookup.schema).parquet(path), by)
 
 
 def _width(dtype: T.DataType) -> int:
