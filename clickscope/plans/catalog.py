@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clickscope.plans import features, history, ingest, model, reports, rows, scoring, streams, tags
+from clickscope.plans import audience, features, history, ingest, model, reports, rows, scoring, stored, streams, tags
 
 JOBS = {
     "ctr_by_group": reports.ctr_by_group,
@@ -85,4 +85,8 @@ JOBS = {
     "user_history": features.user_history,
     "blend_submission": scoring.blend_submission,
     "feature_importance": model.feature_importance,
+    "score_with_stored_models": stored.score_with_stored_models,
+    "backtest_by_day": stored.backtest_by_day,
+    "minimal_dependencies": audience.minimal_dependencies,
+    "campaign_reach": audience.campaign_reach,
 }
