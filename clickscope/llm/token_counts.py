@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -28,6 +29,10 @@ from clickscope.operators.lookup import attach
 
 # How byte-level vocabularies of this kind cut a text into pieces.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Runs of white space or of other characters are cut after so many: the encoder's
+# stack and time do not allow for a million blanks in a row.
+LONGEST_RUN = 5000
+RUN = re.compile(rf"\s{{{LONGEST_RUN}}}|\S{{{LONGEST_RUN}}}")
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 DOCUMENTS = "batch string, attempt string, doc_id bigint, source string, lang string, tokenizer string, documents bigint, tokens bigint"
@@ -36,9 +41,21 @@ COMMITS = "batch string, attempt string, at timestamp"
 GROUP = ["source", "lang", "tokenizer"]
 
 
+def pieces(text: str) -> Iterator[str]:
+    """The text, cut within runs longer than ``LONGEST_RUN`` only."""
+    start = 0
+    for run in RUN.finditer(text):
+        yield text[start:run.end()]
+        start = run.end()
+    yield text[start:]
+
+
 def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     """(doc_id, source, lang, tokenizer, tokens) of every row; null and empty texts have no tokens.
 
+    Texts with runs of 5,000 characters or more may count a few tokens more than
+    the plain encoder finds, one or two for each cut.
+
     ``vocabulary`` is a rank file on the driver; its content (about 1 MB)
     travels with the tasks, and its name is the tokenizer's version.
     """
@@ -51,7 +68,7 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.value.splitlines())}
         encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}).encode_ordinary
         for batch in slices(batches):
-            counts = np.array([len(encode(t)) if t else 0 for t in batch.column("text").to_pylist()], np.int64)
+            counts = np.array([sum(len(encode(part)) for part in pieces(t or "")) for t in batch.column("text").to_pylist()], np.int64)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "source", "lang")), pa.array(counts)],
                                              ["doc_id", "source", "lang", "tokens"])
 
