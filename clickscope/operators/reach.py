@@ -43,3 +43,22 @@ def reach(spark: SparkSession, path: str) -> DataFrame:
     by_day = begun.groupBy("campaign_id", "first_day", "day").agg(F.sum("impressions").alias("impressions"), F.sum(fresh).alias("users"))
     ended = by_day.withColumn("last_day", F.explode(F.filter(days, lambda d: d >= F.col("day"))))
     return ended.groupBy("campaign_id", "first_day", "last_day").agg(F.sum("impressions").alias("impressions"), F.sum("users").alias("users"))
+
+
+def summarise_users(rows: DataFrame, entries: int = 15) -> DataFrame:
+    """``day, users``: one theta sketch of each day's users, of at most 2**``entries`` hashes.
+
+    Sketches of up to so many users are exact; beyond, the standard error is
+    about 0.6 % with the default size. Days can be summarised one by one.
+    """
+    return rows.groupBy("day").agg(F.theta_sketch_agg("user", F.lit(entries)).alias("users"))
+
+
+def returning(summaries: DataFrame) -> DataFrame:
+    """``day, later_day, users_day, users_later, users_both`` of every two days, estimated from their summaries alone."""
+    size = lambda sketch: F.theta_sketch_estimate(sketch).cast("double")
+    later = summaries.select(F.col("day").alias("later_day"), F.col("users").alias("later_users"))
+    # One row for each day on either side.
+    return summaries.join(later, F.col("day") < F.col("later_day")).select(
+        "day", "later_day", size("users").alias("users_day"), size("later_users").alias("users_later"),
+        size(F.theta_intersection("users", "later_users")).alias("users_both"))

@@ -29,3 +29,10 @@ def campaign_reach(spark: SparkSession, data_dir: str, store_dir: str | None = N
     for k, day in enumerate(r["day"] for r in rows.select("day").distinct().orderBy("day").collect()):
         reach.add_day(rows.where(F.col("day") == day), day, path, first=k == 0)
     return reach.reach(spark, path)
+
+
+def returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users of one day come back on another, from one stored summary of bounded size for each day."""
+    rows = both_logs(spark, data_dir, ["time", "model", "make", "city", "province", "user_tags"])
+    users = encoding.user_key(rows, out="user").select("user", local_date("time").alias("day"))
+    return reach.returning(store(reach.summarise_users(users), "daily-users"))

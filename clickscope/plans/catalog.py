@@ -89,4 +89,5 @@ JOBS = {
     "backtest_by_day": stored.backtest_by_day,
     "minimal_dependencies": audience.minimal_dependencies,
     "campaign_reach": audience.campaign_reach,
+    "returning_users": audience.returning_users,
 }

@@ -1,4 +1,4 @@
-"""Determinants equal a search over all column sets; reach grows without rereading earlier days."""
+"""Determinants equal a search over all column sets; reach and returning users equal plain counts."""
 
 import datetime
 import random
@@ -50,3 +50,18 @@ def test_a_new_day_leaves_earlier_spans_alone(spark):
                 users = [r[1] for r in log if r[0] == campaign and first <= r[2] <= last]
                 want |= {(campaign, first, last, len(users), len(set(users)))} if users else set()
         assert {tuple(r) for r in reach.reach(spark, path).collect()} == want
+
+
+def test_returning_users(spark):
+    """Exact for few users, within five percent of all users of both days for many."""
+    days = [datetime.date(2026, 7, k) for k in (1, 2, 4)]
+    few = [{"a", "b", "c"}, {"b", "c", "ü"}, {"x"}]
+    many = [set(range(0, 60_000)), set(range(30_000, 120_000)), set(range(500))]
+    for users, allowed in ((few, 0), (many, 0.05)):
+        rows = [(day, str(u)) for day, own in zip(days, users) for u in own]
+        found = reach.returning(reach.summarise_users(spark.createDataFrame(rows + rows[:50], "day date, user string"))).collect()
+        assert len(found) == 3
+        for r in found:
+            a, b = users[days.index(r["day"])], users[days.index(r["later_day"])]
+            for name, exact, scale in (("users_day", len(a), len(a)), ("users_later", len(b), len(b)), ("users_both", len(a & b), len(a | b))):
+                assert abs(r[name] - exact) <= allowed * scale, (r, name, exact)
