@@ -64,7 +64,7 @@ def parse_record(data: bytes) -> dict:
     http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
     length = int(re.search(rb"Content-Length: (\d+)", http)[1])
     named = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    number = lambda name: int(x) if (x := re.search(r"\d+|$", fields.get(name, "").removeprefix("<urn:page:"))[0]) else None
+    number = lambda name: int(x) if (x := re.search(r"-?\d+|$", fields.get(name, "").removeprefix("<urn:page:"))[0]) else None
     if fields["WARC-Type"] == "response" and (len(payload) != length or digest(payload) != named):
         raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
     return {"page_id": number("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"), "record_type": fields["WARC-Type"],

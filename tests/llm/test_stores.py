@@ -40,3 +40,8 @@ def test_totals_follow_inserts_revisions_and_deletes(spark):
     assert totals() == before
     assert store.apply("two", docs([(1, "a", "fr", "s")]), deleted=spark.createDataFrame([(2,), (99,)], "doc_id bigint"))
     assert totals() == {("s", "en"): (1, 1), ("s", "fr"): (1, 1), (None, None): (1, 0), ("s", "de"): (1, 0)}
+
+
+def test_negative_page_ids_keep_their_sign(spark):
+    pages = spark.createDataFrame([(-5, "u", "<p>a</p>"), (5, "u", "<p>a</p>")], "page_id bigint, url string, html string")
+    assert {(r["page_id"], r["refers_to"]) for r in warc.archived(pages).collect()} == {(-5, None), (5, -5)}
