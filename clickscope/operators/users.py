@@ -52,3 +52,30 @@ def history(rows: DataFrame, user: str = "user_id") -> DataFrame:
     return (rows.join(by_user, [user, "time"], "left").join(by_ad, [user, "adid", "time"], "left")
             .fillna(0, ["prior_impressions", "prior_clicks", "prior_same_ad"])
             .withColumn("seconds_since_last", F.col("time") - F.col("last")).drop("last"))
+
+
+def sessions(rows: DataFrame, gap: int = 1800, user: str = "user_key") -> DataFrame:
+    """One row per visit: ``user``, its first and last second, rows, labelled rows, clicks and different ads.
+
+    A user's visit goes on as long as at most ``gap`` seconds lie between one
+    row and the next. Rows without a time are one visit without a start.
+
+    Rows of one slot of ``gap`` seconds always belong together, so visits are
+    found on slots: however often a user comes, one task sorts no more of them
+    than the log's time span holds.
+    """
+    width = max(gap, 1)
+    untimed = F.lit(-(1 << 63))
+    slots = store(rows.groupBy(user, F.coalesce(F.floor(F.col("time") / width), untimed).alias("slot"), "adid").agg(
+        F.min("time").alias("start"), F.max("time").alias("end"), F.count(F.lit(1)).alias("impressions"),
+        F.count_if("is_train").alias("labelled"), F.count_if(F.col("click") == 1).alias("clicks")), "visit-slots")
+    spans = slots.groupBy(user, "slot").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    in_order = Window.partitionBy(user).orderBy("slot")
+    begins = F.when(F.col("start") - F.lag("end").over(in_order) <= gap, None).otherwise(F.col("start"))
+    begun = spans.select(user, "slot", begins.alias("begins")).select(
+        user, "slot", F.last("begins", ignorenulls=True).over(in_order).alias("session_start"))
+    # One row for each ad of a visit, then one for the visit: different ads are counted without gathering them.
+    by_ad = slots.join(begun, [user, "slot"]).groupBy(user, "session_start", "adid").agg(
+        F.max("end").alias("end"), *(F.sum(c).alias(c) for c in ("impressions", "labelled", "clicks")))
+    return by_ad.groupBy(user, "session_start").agg(
+        F.max("end").alias("session_end"), *(F.sum(c).alias(c) for c in ("impressions", "labelled", "clicks")), F.count("adid").alias("ads"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.functions.timecols import local_date
-from clickscope.operators import determinants, encoding, reach
+from clickscope.operators import determinants, encoding, reach, users
 from clickscope.plans.rows import both_logs
 from clickscope.session import scratch_path, store
 
@@ -34,5 +34,11 @@ def campaign_reach(spark: SparkSession, data_dir: str, store_dir: str | None = N
 def returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users of one day come back on another, from one stored summary of bounded size for each day."""
     rows = both_logs(spark, data_dir, ["time", "model", "make", "city", "province", "user_tags"])
-    users = encoding.user_key(rows, out="user").select("user", local_date("time").alias("day"))
-    return reach.returning(store(reach.summarise_users(users), "daily-users"))
+    seen = encoding.user_key(rows, out="user").select("user", local_date("time").alias("day"))
+    return reach.returning(store(reach.summarise_users(seen), "daily-users"))
+
+
+def user_sessions(spark: SparkSession, data_dir: str, gap: int = 1800) -> DataFrame:
+    """Every user's visits over both logs: how long they stay, how many ads they see and when they click."""
+    rows = both_logs(spark, data_dir, ["click", "adid", "time", "model", "make", "city", "province", "user_tags"])
+    return users.sessions(encoding.user_key(rows, out="user_key"), gap)

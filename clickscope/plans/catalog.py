@@ -90,4 +90,5 @@ JOBS = {
     "minimal_dependencies": audience.minimal_dependencies,
     "campaign_reach": audience.campaign_reach,
     "returning_users": audience.returning_users,
+    "user_sessions": audience.user_sessions,
 }

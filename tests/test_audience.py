@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from clickscope.operators import determinants, reach
+from clickscope.operators import determinants, reach, users
 
 
 def plain_determinants(rows, columns):
@@ -65,3 +65,22 @@ def test_returning_users(spark):
             a, b = users[days.index(r["day"])], users[days.index(r["later_day"])]
             for name, exact, scale in (("users_day", len(a), len(a)), ("users_later", len(b), len(b)), ("users_both", len(a & b), len(a | b))):
                 assert abs(r[name] - exact) <= allowed * scale, (r, name, exact)
+
+
+@pytest.mark.parametrize("gap", [0, 5, 1800])
+def test_sessions_equal_a_plain_walk_through_each_user(spark, gap):
+    """One very frequent user, rows of the same second, a pause of exactly the gap, rows without a time."""
+    pick = random.Random(gap)
+    rows = [("often", pick.randrange(60 * (gap + 1)), pick.choice([1, 2, 3, None]), pick.choice([0, 1, None])) for _ in range(400)]
+    rows += [("b", 100, 1, 1), ("b", 100 + gap, 1, 0), ("b", 101 + 2 * gap, 2, 1), ("b", None, 2, None), ("ü", 0, None, None)]
+    want = set()
+    for user in {r[0] for r in rows}:
+        visits = [[r for r in rows if r[0] == user and r[1] is None]]
+        for r in sorted((r for r in rows if r[0] == user and r[1] is not None), key=lambda r: r[1]):
+            if not visits[-1] or visits[-1][-1][1] is None or r[1] - visits[-1][-1][1] > gap:
+                visits.append([])
+            visits[-1].append(r)
+        want |= {(user, v[0][1], v[-1][1], len(v), sum(r[3] is not None for r in v), sum(r[3] == 1 for r in v),
+                  len({r[2] for r in v} - {None})) for v in visits if v}
+    log = spark.createDataFrame(rows, "user_key string, time bigint, adid bigint, click int").selectExpr("*", "click is not null as is_train")
+    assert {tuple(r) for r in users.sessions(log.repartition(3), gap).collect()} == want
