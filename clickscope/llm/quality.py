@@ -91,10 +91,10 @@ def _combined(keys: Column) -> Column:
     return F.aggregate(F.array_distinct(keys), F.lit(0).cast("bigint"), lambda h, k: h.bitwiseXOR(k))
 
 
-def boilerplate(measured: DataFrame, max_docs: int, min_words: int) -> DataFrame:
-    """(id, row, removed): the lines of each document that its host repeats around different texts.
+def boilerplate(measured: DataFrame, max_docs: int, min_words: int, spare_copies: bool) -> DataFrame:
+    """(id, row, removed): the lines of each document that its host repeats in more than ``max_docs`` documents.
 
-    A line in more than ``max_docs`` documents of a host is widespread. It is
+    With ``spare_copies``, a line must also stand around different texts: it is
     boilerplate if more than ``max_docs`` of these have at least ``min_words``
     words of their own beside all widespread lines. Near copies of one page
     don't: most of their lines are widespread, so little is their own.
@@ -105,6 +105,9 @@ def boilerplate(measured: DataFrame, max_docs: int, min_words: int) -> DataFrame
     lines = measured.select("host", "id", "row", "n_words", page.alias("page"), F.posexplode(F.arrays_zip("keys", "line_words")).alias("line", "at"))
     lines = lines.where("at.keys is not null").select(
         "host", "id", "row", "n_words", "page", "line", F.col("at.keys").alias("key"), F.col("at.line_words").alias("words"))
+    if not spare_copies:
+        return (attach(lines, _widespread(lines, "page", max_docs), ["host", "key"], "inner")
+                .groupBy("id", "row").agg(F.collect_set(F.struct("line", "words")).alias("removed")))
     # Equal rows share (id, row): each of their lines counts once.
     shared = store(attach(lines, _widespread(lines, "page", max_docs), ["host", "key"], "inner")
                    .groupBy("host", "id", "row", "n_words", "page").agg(F.collect_set(F.struct("line", "key", "words")).alias("shared")), "shared-lines")
@@ -115,7 +118,8 @@ def boilerplate(measured: DataFrame, max_docs: int, min_words: int) -> DataFrame
             .groupBy("id", "row").agg(F.collect_list(F.struct("line", "words")).alias("removed")))
 
 
-def judge(docs: DataFrame, max_docs: int = 50, min_words: int = 20, max_repeat_pct: int = 30) -> DataFrame:
+def judge(docs: DataFrame, max_docs: int = 50, min_words: int = 20, max_repeat_pct: int = 30,
+          spare_copies: bool = True) -> DataFrame:
     """Measures and verdict of every row: (doc_id, id, row, measures, base_failed, kept, lines).
 
     ``lines`` numbers the lines to remove (null: none). A document fails at
@@ -123,13 +127,15 @@ def judge(docs: DataFrame, max_docs: int = 50, min_words: int = 20, max_repeat_p
     ``max_repeat_pct`` percent of them lie in repeated windows of eight
     words; it is depleted, and not kept either, if fewer than ``min_words``
     are left without the ``boilerplate`` of its host, lines in more than
-    ``max_docs`` different documents. Null and empty texts have no words and
+    ``max_docs`` different documents. ``spare_copies`` leaves near copies of a
+    page whole, for a later step to keep one of them; without it pages that
+    are little more than their host's common lines are rejected. Null and empty texts have no words and
     fail. A null source is a host of its own. Repeated rows get equal results.
     """
     path = scratch_path(docs.sparkSession, "measures")
     measure(docs).write.parquet(path)
     measured = docs.sparkSession.read.parquet(path)
-    removals = boilerplate(measured, max_docs, min_words)
+    removals = boilerplate(measured, max_docs, min_words, spare_copies)
     judged = attach(measured.drop("keys", "line_words", "host"), removals, ["id", "row"], "left", limit_bytes=DECISION_BYTES)
     lost = F.coalesce(F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, x: n + x["words"]), F.lit(0))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words"))

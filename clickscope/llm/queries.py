@@ -24,7 +24,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document and whether the quality rules keep it."""
-    judged = quality.judge(_table(spark, data_dir, "documents"))
+    judged = quality.judge(_table(spark, data_dir, "documents"), spare_copies=False)
     return judged.select("doc_id", *quality.MEASURES, "base_failed", "kept", "n_removed_words")
 
 
