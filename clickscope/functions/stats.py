@@ -15,14 +15,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_EPS = 1e-16
+# Two units in the last place: closer than that a sum may never settle.
+_EPS = 4.5e-16
 _TINY = 1e-300
 
 
 def gamma_q(a: float, x: float) -> float:
     """Regularised upper incomplete gamma Q(a, x) for a > 0, x >= 0.
 
-    Series expansion below a + 1, Lentz continued fraction above.
+    Series expansion below a + 1, Lentz continued fraction above; not a
+    number if neither settles.
     """
     if x is None or a is None or math.isnan(x) or math.isnan(a) or a <= 0 or x < 0:
         return float("nan")
@@ -40,6 +42,8 @@ def gamma_q(a: float, x: float) -> float:
             total += term
             if abs(term) < abs(total) * _EPS:
                 break
+        else:
+            return float("nan")
         return max(0.0, 1.0 - total * math.exp(log_front))
     b = x + 1.0 - a
     c = 1.0 / _TINY
@@ -59,6 +63,8 @@ def gamma_q(a: float, x: float) -> float:
         h *= delta
         if abs(delta - 1.0) < _EPS:
             break
+    else:
+        return float("nan")
     return math.exp(log_front) * h
 
 

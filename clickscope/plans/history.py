@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,19 +76,29 @@ def rates_from_store(spark: SparkSession, store: str) -> DataFrame:
 def daily_rate_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Build the rate lookup one landed day at a time, merging each day into the store.
 
-    After each day the stored lookup is current and the day is added to the
-    table of processed days. Order and reruns of days don't change the result.
+    After each day the stored lookup is current, and the table of processed
+    days names the folder that holds it. A lookup is never written over: a
+    write that fails leaves the one before it. Order and reruns of days don't
+    change the result.
     """
     store = store or scratch_path(spark, "rate_store")
     labelled = impressions(spark, data_dir)
     unlabelled = impressions_test(spark, data_dir)
     days = sorted({r[0] for r in labelled.select(local_date("time").alias("d"))
                   .unionByName(unlabelled.select(local_date("time").alias("d"))).distinct().collect()})
-    rates_path = os.path.join(store, "rates")
     for day in days:
         merge_day(spark, labelled, unlabelled, day, store)
-        rates_from_store(spark, store).write.mode("overwrite").parquet(rates_path)
-        spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(os.path.join(store, "processed_days"))
-    return spark.read.parquet(rates_path).select(
+        version = f"rates-{uuid.uuid4().hex}"
+        rates_from_store(spark, store).write.parquet(os.path.join(store, version))
+        # One partition for each day, which a rerun replaces.
+        (spark.range(1).select(F.lit(version).alias("rates"), F.current_timestamp().alias("at"), F.lit(day.isoformat()).alias("day"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(os.path.join(store, "processed_days")))
+    return current_rates(spark, store)
+
+
+def current_rates(spark: SparkSession, store: str) -> DataFrame:
+    """The rate lookup as of the day processed last."""
+    last = spark.read.parquet(os.path.join(store, "processed_days")).orderBy(F.desc("at")).first()
+    return spark.read.parquet(os.path.join(store, last["rates"])).select(
         "key_column", "value", F.col("period").cast("int"), F.col("rows").cast("bigint"),
         F.col("clicks").cast("bigint"), "rate")

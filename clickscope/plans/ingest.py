@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from clickscope.operators.logs import dedupe_labelled
 from clickscope.plans.common import impressions, impressions_test
-from clickscope.session import scratch_path
-from clickscope.sources.logs import IMPRESSION_COLUMNS, REQUIRED_COLUMNS
+from clickscope.session import scratch_path, store
+from clickscope.sources.logs import IMPRESSION_COLUMNS, REQUIRED_COLUMNS, checked_types, read_text_log
 
 COMBINED_COLUMNS = ["instance_id", "is_train", *[c for c in IMPRESSION_COLUMNS if c != "instance_id"]]
 
@@ -43,7 +43,8 @@ def ingest_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     unlabelled = impressions_test(spark, data_dir)
     unlabelled = unlabelled.withColumns({"is_train": F.lit(False), "click": F.lit(None).cast("int"),
                                          "_reason": invalid_reason(unlabelled, False)})
-    both = labelled.unionByName(unlabelled.select(*labelled.columns))
+    # Stored once, so that both outputs are written without reading the logs and removing repeats again.
+    both = store(labelled.unionByName(unlabelled.select(*labelled.columns)), "checked-logs")
     combined = os.path.join(out_dir, "impressions")
     quarantine = os.path.join(out_dir, "quarantine")
     (both.where(F.col("_reason").isNull()).select(*COMBINED_COLUMNS)
@@ -60,3 +61,17 @@ def dedupe_impressions(spark: SparkSession, data_dir: str, out_dir: str | None =
     path = os.path.join(out_dir, "impressions")
     dedupe_labelled(impressions(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*IMPRESSION_COLUMNS)
+
+
+def load_text_log(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Load a raw labelled text log and report each value that doesn't fit its column: (instance_id, column, raw).
+
+    Rows without such values are written with their types to ``impressions``,
+    the others unchanged, as text, to ``quarantine``.
+    """
+    out_dir = out_dir or scratch_path(spark, "text-log")
+    checked = store(checked_types(read_text_log(spark, path)), "checked-text")
+    readable = F.size("unreadable") == 0
+    checked.where(readable).select("typed.*").write.mode("overwrite").parquet(os.path.join(out_dir, "impressions"))
+    checked.where(~readable).select("raw.*").write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    return checked.select("typed.instance_id", F.inline("unreadable"))

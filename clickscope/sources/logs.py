@@ -119,6 +119,45 @@ def read_tsv_log(spark: SparkSession, path: str, labelled: bool = True) -> DataF
     return raw.select(*cols)
 
 
+# Words for a missing value in exported logs whose other values are checked.
+MISSING_WORDS = ["", "NA", "nan", "NULL"]
+
+
+def read_text_log(spark: SparkSession, path: str, schema: T.StructType = IMPRESSION_SCHEMA) -> DataFrame:
+    """A raw tab-separated log with a header line, every value as the text that stands in the file.
+
+    Values in double quotes may hold tabs, line breaks and doubled quotes, so a
+    file is read by one task; large logs come in many files.
+    """
+    texts = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+    return (spark.read.schema(texts).option("sep", "\t").option("header", True).option("multiLine", True)
+            .option("quote", '"').option("escape", '"').csv(path))
+
+
+def checked_types(raw: DataFrame, schema: T.StructType = IMPRESSION_SCHEMA) -> DataFrame:
+    """(raw, typed, unreadable): each row as text, with the types of ``schema``, and the values that don't fit them.
+
+    Blanks around numbers and flags are left out and the words for missing values
+    are null. A whole number is an optional sign and digits, within the range of its type.
+    ``unreadable`` lists (column, raw) in the order of the columns.
+    """
+    typed, faults = [], []
+    for field in schema.fields:
+        name, value = F.lit(field.name), F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.StringType):
+            typed.append(value.alias(field.name))
+            continue
+        text = F.btrim(value, F.lit(" "))
+        text = F.when(~text.isin(MISSING_WORDS), text)
+        read = text.try_cast(field.dataType)
+        if isinstance(field.dataType, T.IntegralType):
+            read = F.when(text.rlike(r"\A[+-]?[0-9]+\z"), read)
+        typed.append(read.alias(field.name))
+        faults.append(F.when(text.isNotNull() & read.isNull(), F.struct(name.alias("column"), value.alias("raw"))))
+    return raw.select(F.struct(*(F.col(f"`{f.name}`") for f in schema.fields)).alias("raw"), F.struct(*typed).alias("typed"),
+                      F.filter(F.array(*faults), lambda fault: fault.isNotNull()).alias("unreadable"))
+
+
 def write_submission(scores: DataFrame, path: str) -> None:
     """Write ``instance_id,predicted_score`` as CSV with a header and no index."""
     (scores.select("instance_id", "predicted_score")

@@ -1,8 +1,11 @@
 """Historical rates on a hand table, against the rule worked out by hand."""
 
+import tempfile
+
 from pyspark.sql import functions as F
 
 from clickscope.operators import history
+from clickscope.plans import history as plans
 
 
 def _rates(spark, rows, unlabelled):
@@ -40,3 +43,13 @@ def test_rows_outside_periods_get_null(spark):
     assert periods == [29, 33]
     assert got[0] == 0.0 and got[1] == 1.0
     assert out.where(F.col("k_rate").isNull()).count() == 0
+
+
+def test_each_processed_day_is_recorded_once(spark, sf0001):
+    store = tempfile.mkdtemp(prefix="rates-test-")
+    first = plans.daily_rate_upsert(spark, sf0001, store).collect()
+    days = spark.read.parquet(f"{store}/processed_days")
+    n = days.count()
+    assert sorted(plans.daily_rate_upsert(spark, sf0001, store).collect()) == sorted(first)
+    again = spark.read.parquet(f"{store}/processed_days")
+    assert again.count() == again.select("day").distinct().count() == n

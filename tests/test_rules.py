@@ -214,3 +214,10 @@ def test_chained_lookups_share_one_broadcast_budget():
     assert choose_broadcasts(sizes, 110) == {"a", "b", "c", "d"}
     assert choose_broadcasts(sizes, 5) == set()
     assert choose_broadcasts({}, 100) == set()
+
+
+def test_chi2_upper_tail_of_very_many_columns():
+    # Near its mean the distribution is close to a normal one.
+    for dof in (1e6, 1e9):
+        assert chi2_sf_value(dof, dof) == pytest.approx(0.5, abs=1e-3)
+        assert chi2_sf_value(dof + 2 * (2 * dof) ** 0.5, dof) == pytest.approx(0.02275, abs=1e-3)
