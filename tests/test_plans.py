@@ -1,6 +1,7 @@
 """Physical plans: pruned scans, no Python in the row path, no single-task windows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickscope.operators import encoding
 from clickscope.plans.catalog import JOBS
@@ -57,3 +58,14 @@ def test_wide_rows_are_shuffled_once_for_all_large_lookups(spark):
     finally:
         for name in ("spark.clickscope.broadcastBytes", "spark.sql.autoBroadcastJoinThreshold"):
             spark.conf.unset(name)
+
+
+def test_dozens_of_small_lookups_need_no_joins(spark):
+    rows = spark.createDataFrame([(k % 3, None if k % 5 == 0 else str(k % 2)) for k in range(20)], "a int, b string")
+    rows = rows.select("a", *[F.concat(F.lit(str(k)), "b").alias(f"b{k}") for k in range(15)])
+    counted = encoding.count_encode(rows, [["a"], *([f"b{k}"] for k in range(15))])
+    assert "Join" not in plan_text(counted)
+    few = encoding.count_encode(rows, [["a"], ["b14"]])
+    both = ["a", "b14", "count_a", "count_b14"]
+    assert sorted(map(str, counted.select(both).collect())) == sorted(map(str, few.select(both).collect()))
+    assert few.where("b14 is null and count_b14 is null").count() == 4 and few.where("count_b14 = 8").count() == 16
