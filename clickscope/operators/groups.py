@@ -155,19 +155,22 @@ def dependencies(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
     """For each key and column: the largest number of distinct non-null values in
     one group of the key, and whether the key determines the column (at most one).
 
-    All key/column combinations share one scan: each row is unpivoted to
-    (key, key value, column, value), deduplicated map-side, then counted.
+    All key/column combinations share one scan: each row is unpivoted to (key,
+    key value, column, value), deduplicated map-side, then counted. Columns go by
+    their place, and digests stand for long texts, so that little is shuffled.
     """
-    key_values = F.array(*[F.struct(F.lit(k).alias("key_column"),
-                                    F.col(k).cast("string").alias("key_value")) for k in keys])
-    keyed = df.select(*columns, F.inline(key_values)).where(F.col("key_value").isNotNull())
-    long = unpivot(keyed, columns, keep=["key_column", "key_value"])
-    long = long.where(F.col("key_column") != F.col("column"))
-    per_group = (long.distinct()
-                 .groupBy("key_column", "key_value", "column")
-                 .agg(F.count("value").alias("n_distinct")))
-    return (per_group.groupBy("key_column", "column")
-            .agg(F.max("n_distinct").cast("bigint").alias("max_distinct"))
+    def short(c: str):
+        text = F.col(c).cast("string")
+        return F.when(F.length(text) > 16, F.unhex(F.md5(text))).otherwise(text.cast("binary")).alias(c)
+
+    texts = df.select(*map(short, dict.fromkeys([*keys, *columns])))
+    keyed = texts.select("*", F.posexplode(F.array(*keys)).alias("_key", "_of")).where(F.col("_of").isNotNull())
+    long = keyed.select("_key", "_of", F.posexplode(F.array(*columns)).alias("_column", "_value"))
+    most = (long.distinct().groupBy("_key", "_of", "_column").agg(F.count("_value").alias("n"))
+            .groupBy("_key", "_column").agg(F.max("n").cast("bigint").alias("max_distinct")))
+    names = [F.get(F.array(*map(F.lit, known)), F.col(place)).alias(name)
+             for known, place, name in ((keys, "_key", "key_column"), (columns, "_column", "column"))]
+    return (most.select(*names, "max_distinct").where(F.col("key_column") != F.col("column"))
             .withColumn("determined", F.col("max_distinct") <= 1))
 
 

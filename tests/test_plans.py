@@ -69,3 +69,15 @@ def test_dozens_of_small_lookups_need_no_joins(spark):
     both = ["a", "b14", "count_a", "count_b14"]
     assert sorted(map(str, counted.select(both).collect())) == sorted(map(str, few.select(both).collect()))
     assert few.where("b14 is null and count_b14 is null").count() == 4 and few.where("count_b14 = 8").count() == 16
+
+
+def test_long_texts_are_shuffled_as_digests(spark, sf0001):
+    from clickscope.operators import groups
+
+    assert "md5" in plan_text(JOBS["user_key_nunique"](spark, sf0001))
+    # Texts that differ only at their end stay apart.
+    long = "tag " * 50
+    rows = spark.createDataFrame([(1, long + "a"), (1, long + "b"), (2, long + "a"), (2, None)], "k int, v string")
+    found = {(r["key_column"], r["column"]): (r["max_distinct"], r["determined"]) for r in groups.dependencies(rows, ["k", "v"], ["k", "v"]).collect()}
+    assert found == {("k", "v"): (2, False), ("v", "k"): (2, False)}
+    assert "md5" in plan_text(groups.dependencies(rows, ["k", "v"], ["k", "v"]))
