@@ -57,6 +57,8 @@ def tag_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Also writes the mean tag vector of every impression of both logs.
     """
-    vectors = store(tokens.token_vectors(labelled_tags(spark, data_dir)), "tag-vectors")
-    store(tokens.mean_vectors(both_logs(spark, data_dir, ["user_tags"]), vectors, KEY), "impression-tag-vectors")
+    # Repeats are removed once for all passes over the tags.
+    rows = store(both_logs(spark, data_dir, ["user_tags"]), "impression-tags")
+    vectors = store(tokens.token_vectors(rows.where("is_train")), "tag-vectors")
+    store(tokens.mean_vectors(rows, vectors, KEY), "impression-tag-vectors")
     return vectors
