@@ -23,10 +23,11 @@ ORDER = 4
 DISCOUNT = 0.75
 # Models of up to so many different n-grams times languages are held in memory.
 MODEL_CELLS = 4_000_000
-# Confidence and rejection are calibrated on about so many labelled texts.
-CALIBRATION_TEXTS = 4000
+# Confidence may be so much sharper or softer than the entropies say.
+SHARPNESS = [2.0 ** k for k in range(-2, 12)]
 UNKNOWN = "und"
 FOUND = ["doc_id", "lang_pred", "score", "rejected"]
+JUDGED = ["found", "best", *(f"confidence_{k}" for k in range(len(SHARPNESS)))]
 
 _letters: list[np.ndarray] = []
 
@@ -116,19 +117,20 @@ class Scale:
         worse = entropy - entropy.min(axis=1, keepdims=True)
         return 1 / np.exp(-(sharpness or self.sharpness) * worse).sum(axis=1)
 
-    def calibrate(self, entropy: np.ndarray, lang: np.ndarray) -> None:
-        """Choose the sharpness that makes confidence match accuracy, and the entropy above which a text is rejected.
-
-        ``entropy`` has a row for each labelled text, ``lang`` its language.
-        """
-        if not len(entropy):
-            return
+    def judge(self, entropy: np.ndarray, lang: np.ndarray) -> pa.RecordBatch:
+        """Of texts whose language is ``lang``: whether it is found, the best entropy, and the confidence by each sharpness."""
         right = np.array(self.langs, object)[entropy.argmin(axis=1)] == lang
-        accuracy = (right.sum() + 1) / (len(right) + 2)
-        scales = 2.0 ** np.arange(-2, 12)
-        self.sharpness = float(min(scales, key=lambda k: abs(self.confidence(entropy, k).mean() - accuracy)))
-        best = entropy.min(axis=1)
-        self.worst = float(np.quantile(best, 0.99) + 4 * best.std() + 0.1)
+        columns = [right.astype(float), entropy.min(axis=1), *(self.confidence(entropy, k) for k in SHARPNESS)]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.float64()) for c in columns], JUDGED)
+
+    def calibrate(self, judged: DataFrame) -> None:
+        """Choose the sharpness that makes confidence match accuracy, and the entropy above which a text is rejected."""
+        texts = judged.agg(F.count(F.lit(1)).alias("n"), F.sum("found").alias("found"), F.percentile_approx("best", 0.99, 100_000).alias("high"),
+                           F.stddev_pop("best").alias("spread"), *(F.avg(c).alias(c) for c in JUDGED[2:])).first()
+        if texts["n"]:
+            accuracy = (texts["found"] + 1) / (texts["n"] + 2)
+            self.sharpness = min(zip(SHARPNESS, texts[4:]), key=lambda k: abs(k[1] - accuracy))[0]
+            self.worst = texts["high"] + 4 * texts["spread"] + 0.1
 
     def decide(self, doc_id: pa.Array, entropy: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
         rejected = (entropy.min(axis=1) > self.worst) | (n == 0)
@@ -257,23 +259,27 @@ class StoredModels(Scale):
 
 
 def _calibrated(models: Models | StoredModels, labelled: DataFrame) -> Models | StoredModels:
-    """Calibrate on texts picked by hash; only their entropies come to the driver."""
-    every = labelled.count() // CALIBRATION_TEXTS + 1
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0)
+    """Calibrate on every labelled text that has a letter."""
+    schema = ", ".join(f"{c} double" for c in JUDGED)
     if isinstance(models, StoredModels):
-        sample = sample.withColumn("key", F.sha2("text", 256))
-        found = sample.select("key", "lang").join(models.entropies(sample), "key").select("lang", "entropy").toPandas()
-        models.calibrate(np.stack(found["entropy"]) if len(found) else np.zeros((0, 1)), found["lang"].to_numpy(object))
+        scale = Scale(models.langs)
+        keyed = labelled.withColumn("key", F.sha2("text", 256))
+
+        def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                entropy = batch.column("entropy").flatten().to_numpy().reshape(-1, len(scale.langs))
+                yield scale.judge(entropy, np.array(batch.column("lang").to_pylist(), object))
+
+        models.calibrate(keyed.select("key", "lang").join(models.entropies(keyed), "key").select("lang", "entropy").mapInArrow(judge, schema))
         return models
     shared = labelled.sparkSession.sparkContext.broadcast(models)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             entropy, n = shared.value.entropies(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(n), pa.array(list(entropy), pa.list_(pa.float64()))], ["lang", "n", "entropy"])
+            yield shared.value.judge(entropy[n > 0], np.array(batch.column("lang").to_pylist(), object)[n > 0])
 
-    found = sample.mapInArrow(run, "lang string, n bigint, entropy array<double>").where("n > 0").toPandas()
-    models.calibrate(np.stack(found["entropy"]) if len(found) else np.zeros((0, 1)), found["lang"].to_numpy(object))
+    models.calibrate(labelled.select("text", "lang").mapInArrow(run, schema))
     return models
 
 

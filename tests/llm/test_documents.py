@@ -308,3 +308,14 @@ def test_thin_pages_around_a_common_line_are_rejected(spark):
     judged = quality.judge(docs, spare_copies=False).collect()
     assert sorted(r["doc_id"] for r in judged if r["kept"]) == sorted([300, 300, 301, 301, 302, 303, 304, *range(400, 500)])
     assert all(r["n_removed_words"] == (0 if r["doc_id"] >= 400 else 40) for r in judged)
+
+
+def test_language_scores_are_calibrated_on_every_text(spark):
+    import numpy as np
+    import pyarrow as pa
+
+    # Made-up words, more texts than a sample would take.
+    texts = [(("abc " if k % 2 else "xyz ") * (k % 7 + 1) + chr(97 + k % 23) * (k % 11), "one" if k % 2 else "two") for k in range(4400)]
+    models = language.learn(spark.createDataFrame(texts, "text string, lang string"))
+    best = models.entropies(pa.array([t for t, _ in texts]))[0].min(axis=1)
+    assert abs(models.worst - (np.quantile(best, 0.99, method="inverted_cdf") + 4 * best.std() + 0.1)) < 1e-6
