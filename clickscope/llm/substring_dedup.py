@@ -17,17 +17,19 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
-from clickscope.llm.rows import DECISION_BYTES, array_bytes
-from clickscope.llm.words import SpanHash, Texts, covered, mix, repeats, slices
-from clickscope.operators.lookup import attach
-from clickscope.session import scratch_path
+from clickscope.llm.rows import DECISION_BYTES
+from clickscope.llm.words import SpanHash, Texts, covered, mix, slices
+from clickscope.operators.lookup import attach, measure
+from clickscope.session import scratch_path, store
 
 # Rounds and longest pair, in words, of the short symbols that single windows
 # out, then of each level of longer ones.
@@ -124,90 +126,113 @@ def _documents(docs: DataFrame) -> DataFrame:
 DOCUMENT = ["id", "tie"]
 
 
-def _again(text: np.ndarray, value: np.ndarray) -> pa.Array:
-    """Whether a value stands earlier in the same text."""
-    flags = np.zeros(len(value), bool)
-    flags[repeats(text, value)[0]] = True
-    return pa.array(flags)
+PLACES = "id bigint, tie bigint, at int, n int, hash bigint, settled boolean, anywhere boolean"
 
 
-def _later(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs more than once, with ``later``: whether it also stands earlier."""
-    firsts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first")).where("n > 1").drop("n")
-    found = attach(rows, firsts, key, "inner", limit_bytes=DECISION_BYTES)
-    return found.withColumn("later", F.col("again") | (F.col("id") > F.col("first"))).drop("first")
+def _places(batch: pa.RecordBatch, text: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    at, n, value, settled, anywhere = columns
+    keys = [batch.column(c).take(pa.array(text)) for c in DOCUMENT]
+    return pa.RecordBatch.from_arrays([
+        *keys, pa.array(at.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(value.view(np.int64)), pa.array(settled),
+        pa.array(anywhere)], [*DOCUMENT, "at", "n", "hash", "settled", "anywhere"])
 
 
-def _with_arrays(docs: DataFrame, arrays: DataFrame) -> DataFrame:
-    rows, size = array_bytes(arrays)
-    return attach(docs, arrays, DOCUMENT, "left", rows=rows, text_bytes=size, limit_bytes=DECISION_BYTES)
+def _compared(batch: pa.RecordBatch, text: np.ndarray, at: np.ndarray, n: np.ndarray, value: np.ndarray, anywhere: np.ndarray) -> pa.RecordBatch:
+    """Rows for ``_with_marks``: the values of a slice, of which only the first ones meet those of other slices.
 
-
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def _keys(batch: pa.RecordBatch, rows: np.ndarray) -> list[pa.Array]:
-    return [batch.column(c).take(pa.array(rows)) for c in DOCUMENT]
-
-
-def _flat(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """Row numbers and values of a list column without its nulls."""
-    column = column.fill_null([]) if column.null_count else column
-    return np.repeat(np.arange(len(column)), column.value_lengths().to_numpy(zero_copy_only=False)), column.flatten()
+    ``value`` belongs to the ``n`` places from ``at`` on. It marks them if it stands
+    earlier, or, where ``anywhere`` is set, if it occurs more than once. What the
+    slice shows by itself is settled here. A settled row that others need not see
+    gets a hash of its own, so a very common value brings one row for each slice.
+    """
+    ids = batch.column("id").to_numpy()
+    rank = np.empty(len(ids), np.int64)
+    rank[np.argsort(ids, kind="stable")] = np.arange(len(ids))
+    order = np.lexsort((rank[text], value))
+    sorted_value, sorted_text, sorted_id = value[order], text[order], ids[text[order]]
+    fresh = np.append(True, sorted_value[1:] != sorted_value[:-1])[:len(order)]
+    group = np.cumsum(fresh) - 1
+    later, several = np.zeros(len(order), bool), np.zeros(len(order), bool)
+    later[order] = (sorted_id > sorted_id[fresh][group]) | ~fresh & (sorted_text == np.roll(sorted_text, 1))
+    several[order] = (np.bincount(group) > 1)[group]
+    own = mix(value + np.arange(1, len(value) + 1).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+    return _places(batch, text, at, n, np.where(later, own, value), later | anywhere & several, anywhere)
+
+
+@F.arrow_udf(BinaryType())
+def _bits(runs: pa.Array) -> pa.Array:
+    """Each list of runs (at, n) as a bit set, with ones from ``at`` to ``at + n - 1``."""
+    ends = np.append(0, np.cumsum(runs.value_lengths().to_numpy(zero_copy_only=False)))
+    start, n = (runs.flatten().field(k).to_numpy() for k in range(2))
+    sets = []
+    for a, b in pairwise(ends.tolist()):
+        stop = np.bincount(start[a:b] + n[a:b])
+        inside = np.cumsum(np.bincount(start[a:b], minlength=len(stop)) - stop) > 0
+        sets.append(np.packbits(inside, bitorder="little").tobytes())
+    return pa.array(sets, pa.binary())
+
+
+def _ones(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers and positions of the ones in a column of bit sets; null has none."""
+    sets = [x or b"" for x in column.to_pylist()]
+    first = np.append(0, np.cumsum([8 * len(x) for x in sets]))
+    ones = np.flatnonzero(np.unpackbits(np.frombuffer(b"".join(sets), np.uint8), bitorder="little"))
+    row = np.searchsorted(first, ones, "right") - 1
+    return row, ones - first[row]
+
+
+def _with_marks(docs: DataFrame, compared: DataFrame, name: str) -> DataFrame:
+    """``docs`` with ``marks``: the bit set of the places that ``compared`` rows mark.
+
+    Every row is shuffled once, to those of the same hash. Bit sets are small, so texts seldom have to be shuffled to meet them.
+    """
+    alike = Window.partitionBy("hash")
+    met = compared.withColumns({"first": F.min("id").over(alike), "rows": F.count(F.lit(1)).over(alike)})
+    marked = met.where(F.col("settled") | (F.col("id") > F.col("first")) | (F.col("anywhere") & (F.col("rows") > 1)))
+    runs = marked.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("at", "n")).alias("runs"))
+    marks = store(runs.select(*DOCUMENT, _bits("runs").alias("marks")), name)
+    rows, size = measure(marks)
+    return attach(docs, marks, DOCUMENT, "left", rows=rows, text_bytes=size, limit_bytes=DECISION_BYTES)
 
 
-def _windows(docs: DataFrame, window: int) -> DataFrame:
-    """(id, tie, start, n, hash): windows to compare, and runs of ``n`` known to repeat (hash null)."""
+def _with_repeated_windows(docs: DataFrame, window: int) -> DataFrame:
+    """``docs`` with ``marks``: the first words of all windows that stand earlier."""
     def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = Texts(batch.column("text"))
             s = parse(texts, texts.word_hashes(), window)
             number = np.arange(len(s.text)) - np.searchsorted(s.text, np.arange(len(texts)))[s.text]
-            yield pa.RecordBatch.from_arrays([
-                *_keys(batch, s.text), pa.array(number.astype(np.int32)), pa.array(s.name.view(np.int64)), _again(s.text, s.name)],
-                [*DOCUMENT, "number", "name", "again"])
+            yield _compared(batch, s.text, number, np.ones(len(number)), s.name, s.stop - s.start < window)
 
     def undecided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = Texts(batch.column("text"))
             words = texts.word_hashes()
             s = parse(texts, words, window)
-            begin = np.searchsorted(s.text, np.arange(len(texts)))
-            row, value = _flat(batch.column("repeated"))
-            value = value.to_numpy()
-            repeated, later = np.zeros(len(s.text), bool), np.zeros(len(s.text), bool)
-            repeated[begin[row] + (value >> 1)] = True
-            later[begin[row] + (value >> 1)] = value & 1
+            row, number = _ones(batch.column("marks"))
+            marked, short = np.zeros(len(s.text), bool), s.stop - s.start < window
+            marked[np.searchsorted(s.text, np.arange(len(texts)))[row] + number] = True
             # A unique symbol settles the windows that hold all that shaped it.
-            alone = np.flatnonzero(~repeated & (s.stop - s.start < window))
+            alone = np.flatnonzero(~marked & short)
             edge = np.zeros(len(words) + 2, np.int64)
             np.add.at(edge, np.maximum(s.high[alone] - window, 0), 1)
             np.add.at(edge, s.low[alone] + 1, -1)
-            known = np.flatnonzero(later & (s.stop - s.start >= window))
+            known = np.flatnonzero(marked & ~short)
             inside = np.zeros(len(words) + 2, np.int64)
             np.add.at(inside, s.start[known], 1)
             np.add.at(inside, s.stop[known] - window + 1, -1)
             open_ = (np.cumsum(edge) == 0) & (np.cumsum(inside) == 0)
             text, first = texts.windows(window)
             text, first = text[open_[first]], first[open_[first]]
-            hashes = SpanHash(words)(first, first + window)
-            start = np.concatenate([first - texts.first[text], s.start[known] - texts.first[s.text[known]]])
-            n = np.concatenate([np.ones(len(first), np.int64), (s.stop - s.start)[known] - window + 1])
-            none = np.arange(len(start)) >= len(first)
-            yield pa.RecordBatch.from_arrays([
-                *_keys(batch, np.concatenate([text, s.text[known]])), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)),
-                pa.array(np.append(hashes.view(np.int64), np.zeros(len(known), np.int64)), mask=none),
-                pa.concat_arrays([_again(text, hashes), pa.array(np.ones(len(known), bool))])], [*DOCUMENT, "start", "n", "hash", "again"])
+            yield _compared(batch, text, first - texts.first[text], np.ones(len(first)), SpanHash(words)(first, first + window),
+                            np.zeros(len(first), bool))
+            text, yes = s.text[known], np.ones(len(known), bool)
+            yield _places(batch, text, s.start[known] - texts.first[text], (s.stop - s.start)[known] - window + 1,
+                          mix(s.name[known] + s.start[known].astype(np.uint64)), yes, ~yes)
 
-    keys = "id bigint, tie bigint, "
-    named = _stored(docs.select(*DOCUMENT, "text").mapInArrow(symbols, keys + "number int, name bigint, again boolean"), "symbols")
-    repeated = _later(named, "name").groupBy(*DOCUMENT).agg(
-        F.collect_list((F.col("number") * 2 + F.col("later").cast("int")).cast("int")).alias("repeated"))
-    marked = _with_arrays(docs, _stored(repeated, "repeated-symbols"))
-    return _stored(marked.select(*DOCUMENT, "text", "repeated").mapInArrow(undecided, keys + "start int, n int, hash bigint, again boolean"), "windows")
+    once = _with_marks(docs, docs.select(*DOCUMENT, "text").mapInArrow(symbols, PLACES), "repeated-symbols")
+    windows = once.select(*DOCUMENT, "text", "marks").mapInArrow(undecided, PLACES)
+    return _with_marks(docs, windows, "repeated-windows")
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -227,10 +252,8 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = Texts(batch.column("text"))
-            row, ranges = _flat(batch.column("ranges"))
-            start, n = (ranges.field(k).to_numpy() for k in range(2))
-            first = np.repeat(start + texts.first[row] - np.cumsum(n) + n, n) + np.arange(n.sum())
-            gone = covered(first, window, len(texts.start))
+            row, first = _ones(batch.column("marks"))
+            gone = covered(first + texts.first[row], window, len(texts.start))
             kept, digests = [], []
             for t, text in enumerate(batch.column("text").to_pylist()):
                 words = (text or "").encode().split()
@@ -244,14 +267,5 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
                 pa.array(digests, pa.string()), pa.array(kept, pa.binary()).cast(pa.string())],
                 ["doc_id", "n_words", "n_removed", "kept_sha256", "kept"])
 
-    documents = _documents(docs)
-    windows = _windows(documents, window)
-    later = _later(windows.where("hash is not null"), "hash").where("later")
-    # Neighbouring windows form one range: their start less their rank is equal.
-    rank = F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy("start"))
-    islands = later.select(*DOCUMENT, "start").distinct().withColumn("island", F.col("start") - rank).groupBy(*DOCUMENT, "island").agg(
-        F.min("start").alias("start"), F.count(F.lit(1)).cast("int").alias("n"))
-    ranges = islands.drop("island").union(windows.where("hash is null").select(*DOCUMENT, "start", "n"))
-    ranges = _stored(ranges.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "n")).alias("ranges")), "repeated-ranges")
-    return _with_arrays(documents, ranges).select("doc_id", "text", "ranges").mapInArrow(
+    return _with_repeated_windows(_documents(docs), window).select("doc_id", "text", "marks").mapInArrow(
         cut, "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string, kept string")

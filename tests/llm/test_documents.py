@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -126,6 +127,25 @@ def test_passages_that_stand_earlier_are_removed(odd, empty):
     assert substring_dedup.remove_repeats(empty).count() == 0
 
 
+def test_a_common_passage_is_compared_once_for_each_slice():
+    ids, text = np.array([7, 3, 3, 9]), np.repeat(np.arange(4), 3)
+    value = np.array([5, 6, 5, 5, 8, 8, 5, 1, 2, 5, 6, 6], np.uint64)
+    batch = pa.RecordBatch.from_pydict({"id": ids, "tie": [0, 1, 2, 0]})
+    for anywhere in (False, True):
+        rows = substring_dedup._compared(batch, text, np.tile(np.arange(3), 4), np.ones(12), value, np.full(12, anywhere)).to_pydict()
+        # Two versions of document 3 hold the value 5, and neither is earlier than the other.
+        seen = sorted((h, i) for h, i in zip(rows["hash"], rows["id"]) if 0 < h < 10)
+        assert seen == [(1, 3), (2, 3), (5, 3), (5, 3), (6, 7), (8, 3)]
+        later = [1, 0, 1, 0, 0, 1, 0, 0, 0, 1, 1, 1]
+        assert rows["settled"] == [bool(x or anywhere and v not in (1, 2)) for x, v in zip(later, value)]
+
+
+def test_passages_are_the_same_whether_texts_are_shuffled(odd, monkeypatch):
+    want = sorted(map(repr, substring_dedup.remove_repeats(odd).collect()))
+    monkeypatch.setattr(substring_dedup, "DECISION_BYTES", 0)
+    assert sorted(map(repr, substring_dedup.remove_repeats(odd.repartition(5)).collect())) == want
+
+
 def distance_one(a, b):
     if abs(len(a) - len(b)) > 1:
         return False
