@@ -1,0 +1,504 @@
+"""Boosted trees over sparse feature vectors, fitted by Spark jobs.
+
+Thousands of tag counts are zero in nearly every row, so only their other values
+are kept: a row costs as much as it has values, not as there are features.
+Values are first replaced by the numbers of their bins. A level of a tree is one
+job: every block of rows sums its gradients by node, feature and bin, and the
+sums, whose size doesn't depend on the number of rows, decide on the splits.
+Several models that differ in the rows held out are fitted in the same jobs.
+
+Gradients are summed as whole numbers and rows are drawn by their ids, so the
+trees don't depend on how the rows are dealt to tasks.
+"""
+
+from __future__ import annotations
+
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickscope.session import scratch_path
+
+# Rows that bin limits are found from, as many as Spark's own trees take for this number of bins.
+BIN_ROWS = 425 * 425
+# Features with fewer values than this share of the rows are kept as lists of values.
+SPARSE_SHARE = 0.1
+BLOCK_ROWS = 1 << 17
+LEAST_ROWS = 25000
+CHUNK_ROWS = 2500
+VECTOR = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
+
+
+@dataclass(frozen=True)
+class Settings:
+    """At most ``2 ** depth`` leaves a tree; fitting ends after ``patience`` trees without a lower held-out loss."""
+    rate: float
+    depth: int
+    bins: int
+    leaf_rows: int
+    row_share: float
+    column_share: float
+    patience: int
+    seed: int
+
+
+def open_vectors(rows: DataFrame, others: Sequence[str]) -> DataFrame:
+    """``rows`` stored once, with ``features`` as the indices and values that a vector consists of."""
+    path = scratch_path(rows.sparkSession, "vectors")
+    rows.select(*others, "features").write.parquet(path)
+    types = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in others)
+    return rows.sparkSession.read.schema(f"{types}, features {VECTOR}").parquet(path)
+
+
+def entries(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, feature and value of everything that the vectors hold."""
+    kind, indices, values = (vectors.field(k) for k in (0, 2, 3))
+    lengths = values.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    row = np.repeat(np.arange(len(lengths)), lengths)
+    column = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    column[(kind.to_numpy(zero_copy_only=False) == 0)[row]] = indices.flatten().to_numpy(zero_copy_only=False)
+    return row, column, values.flatten().to_numpy(zero_copy_only=False)
+
+
+def limits(values: np.ndarray, zeros: int, bins: int) -> np.ndarray:
+    """The upper limits of all bins but the last, for ``values`` and a number of ``zeros``."""
+    found, counts = np.unique(np.append(values, 0.0) if zeros else values, return_counts=True)
+    if zeros:
+        counts[np.searchsorted(found, 0.0)] += zeros - 1
+    if len(found) <= bins:
+        return (found[:-1] + found[1:]) / 2
+    at = np.searchsorted(np.cumsum(counts), counts.sum() * np.arange(1, bins) / bins)
+    return np.unique(found[at[at < len(found) - 1]])
+
+
+class Bins:
+    """The bins of all features, side by side: first those kept for every row, then the sparse ones."""
+
+    def __init__(self, cuts: list[np.ndarray], sparse: np.ndarray):
+        self.cuts, self.sparse = cuts, sparse
+        self.order = np.argsort(sparse, kind="stable")
+        self.n_dense = int((~sparse).sum())
+        widths = np.array([len(cuts[f]) + 1 for f in self.order])
+        self.starts = np.append(0, np.cumsum(widths))
+        self.place = np.empty(len(cuts), np.int64)
+        self.place[self.order] = np.arange(len(cuts))
+        self.zero = np.array([np.searchsorted(cuts[f], 0.0) for f in self.order], np.int64)
+        self.dense_end, self.end = int(self.starts[self.n_dense]), int(self.starts[-1])
+
+
+def find_bins(rows: DataFrame, n: int, bins: int) -> Bins:
+    """Bins of about equal numbers of rows, one for each value where there are few."""
+    some = rows.where(F.expr(f"pmod(xxhash64(instance_id, 7), {n}) < {BIN_ROWS}")) if n > BIN_ROWS else rows
+    size = rows.select("features.size").first()[0]
+    groups = 64
+
+    def by_feature(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, column, value = entries(batch.column(0))
+            column, value = column[value != 0], value[value != 0]
+            parts = [pickle.dumps((column[column % groups == g], value[column % groups == g])) for g in range(groups)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(groups), pa.int32()), pa.array(parts, pa.binary()),
+                                              pa.array([batch.num_rows] * groups, pa.int64())], ["part", "held", "n"])
+
+    def cut(held):
+        import pandas as pd
+
+        column, value = (np.concatenate(x) for x in zip(*map(pickle.loads, held["held"])))
+        order, total = np.argsort(column, kind="stable"), int(held["n"].sum())
+        column, value = column[order], value[order]
+        ends = np.append(np.flatnonzero(np.diff(column)) + 1, len(column)) if len(column) else []
+        found, start = [], 0
+        for end in ends:
+            found.append((int(column[start]), (end - start) / total, limits(value[start:end], total - (end - start), bins).tolist()))
+            start = end
+        return pd.DataFrame(found, columns=["feature", "share", "cuts"])
+
+    parts = some.select("features").mapInArrow(by_feature, "part int, held binary, n bigint")
+    # A feature that is zero in all these rows is still split into zero and more.
+    cuts, sparse = [np.array([0.0])] * size, np.ones(size, bool)
+    for r in parts.groupBy("part").applyInPandas(cut, "feature int, share double, cuts array<double>").collect():
+        cuts[r["feature"]], sparse[r["feature"]] = np.array(r["cuts"]), r["share"] < SPARSE_SHARE
+    return Bins(cuts, sparse)
+
+
+@dataclass
+class Block:
+    """Rows as bin numbers: one line of ``dense`` per feature, and the rows of each sparse bin from ``first`` on."""
+    key: np.ndarray
+    click: np.ndarray
+    fold: np.ndarray
+    dense: np.ndarray
+    bin: np.ndarray
+    row: np.ndarray
+    first: np.ndarray | None = None
+
+    @staticmethod
+    def joined(chunks: Sequence[Block], bins: Bins) -> Block:
+        shift = np.cumsum([0, *(len(c.key) for c in chunks)])
+        row = np.concatenate([c.row + s for c, s in zip(chunks, shift)]).astype(np.int32)
+        slot = np.concatenate([c.bin for c in chunks])
+        order = np.argsort(slot, kind="stable")
+        slot = slot[order]
+        return Block(*(np.concatenate([getattr(c, k) for c in chunks]) for k in ("key", "click", "fold")),
+                     np.concatenate([c.dense for c in chunks], axis=1), slot, row[order],
+                     np.searchsorted(slot, np.arange(bins.end - bins.dense_end + 1)))
+
+    def goes_right(self, bins: Bins, feature: int, last: int, rows: np.ndarray) -> np.ndarray:
+        """Which of ``rows`` have a bin of the feature above ``last``."""
+        place = bins.place[feature]
+        if place < bins.n_dense:
+            return self.dense[place].take(rows) > last
+        start, end = bins.starts[place:place + 2] - bins.dense_end
+        right = np.full(len(self.key), bins.zero[place] > last)
+        right[self.row[self.first[start]:self.first[start + last + 1]]] = False
+        right[self.row[self.first[start + last + 1]:self.first[end]]] = True
+        return right[rows]
+
+    def nodes(self, bins: Bins, tree: Tree, rows: np.ndarray) -> dict[int, np.ndarray]:
+        """The rows in each node of ``tree`` that isn't split."""
+        found, ends = {0: rows}, {}
+        while found:
+            node, rows = found.popitem()
+            if node in tree.splits:
+                right = self.goes_right(bins, *tree.splits[node][:2], rows)
+                found[2 * node + 1], found[2 * node + 2] = rows[~right], rows[right]
+            else:
+                ends[node] = rows
+        return ends
+
+
+@dataclass(frozen=True)
+class Scale:
+    """Sums of rows and of gradients in one whole number: a row adds ``count``, and its gradient in units of ``1 / unit``."""
+    unit: int
+    bits: int
+
+    @staticmethod
+    def fitting(n: int) -> Scale:
+        """For ``n`` rows. A block's sums stay exact as doubles (53 bits), all sums as longs."""
+        bits = n.bit_length()
+        bits_of_unit = max(0, min(12, 34 - bits, 61 - 2 * bits))
+        return Scale(1 << bits_of_unit, bits + bits_of_unit + 1)
+
+    @property
+    def count(self) -> int:
+        return 1 << self.bits
+
+    def apart(self, sums: np.ndarray) -> np.ndarray:
+        rows = (sums + self.count // 2) >> self.bits
+        return np.stack([rows, sums - (rows << self.bits)]).astype(np.float64)
+
+
+@dataclass
+class Tree:
+    """``splits``: feature, last bin to the left and gain by node. The children of node k are 2k + 1 and 2k + 2."""
+    splits: dict[int, tuple[int, int, float]] = field(default_factory=dict)
+    values: dict[int, float] = field(default_factory=dict)
+
+
+def to_blocks(rows: DataFrame, bins: Bins, n: int) -> RDD:
+    """``rows`` (``instance_id, click, fold, features``) as evenly dealt blocks."""
+    spark = rows.sparkSession
+    shared = spark.sparkContext.broadcast(bins)
+
+    def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bins = shared.value
+        most = max((len(bins.cuts[f]) for f in np.flatnonzero(bins.sparse)), default=0)
+        sparse_cuts = np.full((most, len(bins.cuts)), np.inf)
+        for f in np.flatnonzero(bins.sparse):
+            sparse_cuts[:len(bins.cuts[f]), f] = bins.cuts[f]
+        for whole in batches:
+            for start in range(0, whole.num_rows, CHUNK_ROWS):
+                batch = whole.slice(start, CHUNK_ROWS)
+                key, click, fold = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(3))
+                row, column, value = entries(batch.column(3))
+                place = bins.place[column]
+                is_dense = place < bins.n_dense
+                table = np.zeros((bins.n_dense, len(key)))
+                table[place[is_dense], row[is_dense]] = value[is_dense]
+                dense = np.empty(table.shape, np.uint16)
+                for k in range(bins.n_dense):
+                    dense[k] = np.searchsorted(bins.cuts[bins.order[k]], table[k])
+                kept = ~is_dense & (value != 0)
+                row, column, value = row[kept], column[kept], value[kept]
+                slot = bins.starts[bins.place[column]] - bins.dense_end
+                for line in sparse_cuts:
+                    slot += value > line[column]
+                chunk = Block(key.astype(np.int64), click.astype(np.float64), fold.astype(np.int16), dense, slot.astype(np.int32), row)
+                yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(chunk)], pa.binary())], ["chunk"])
+
+    def join(found: Iterable) -> Iterator[Block]:
+        held = [pickle.loads(r["chunk"]) for r in found]
+        step = BLOCK_ROWS // CHUNK_ROWS
+        for k in range(0, len(held), step):
+            yield Block.joined(held[k:k + step], shared.value)
+
+    parts = max(min(spark.sparkContext.defaultParallelism, -(-n // LEAST_ROWS)), -(-n // BLOCK_ROWS))
+    return one_by_one(rows.mapInArrow(chunks, "chunk binary").repartition(parts).rdd.mapPartitions(join))
+
+
+def one_by_one(blocks: RDD) -> RDD:
+    """``blocks`` kept one by one, as ``zip`` needs them; otherwise each zip would copy them all."""
+    return blocks._reserialize(BatchedSerializer(CPickleSerializer(), 1)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def drawn(key: np.ndarray, settings: Settings, turn: int) -> np.ndarray:
+    """Which rows a tree learns from, by their ids."""
+    x = key.astype(np.uint64) + np.uint64((settings.seed + turn) * 0x9E3779B97F4A7C15 % (1 << 64))
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return (x ^ (x >> np.uint64(31))) < np.uint64(int(settings.row_share * (1 << 64)))
+
+
+def node_sums(block: Block, odds: np.ndarray, bins: Bins, held_out: Sequence[int | None], trees: dict[int, Tree],
+              wanted: dict[int, list[int]], columns: np.ndarray, learning: np.ndarray, scale: Scale) -> np.ndarray:
+    """Rows and gradients by wanted node (of all models) and bin; the last place has the node's total."""
+    sums = np.zeros((sum(map(len, wanted.values())), bins.end + 1))
+    n_sparse, done = bins.end - bins.dense_end, 0
+    for m, nodes in wanted.items():
+        rows = np.flatnonzero(learning if held_out[m] is None else learning & (block.fold != held_out[m]))
+        ends = block.nodes(bins, trees[m], rows)
+        rows = np.concatenate([ends[k] for k in nodes])
+        node = np.repeat(np.arange(len(nodes)), [len(ends[k]) for k in nodes])
+        weight = scale.count + np.rint((block.click[rows] - 1 / (1 + np.exp(-odds[m][rows]))) * scale.unit)
+        part = sums[done:done + len(nodes)]
+        part[:, -1] = np.bincount(node, weight, len(nodes))
+        for k in np.sort(bins.place[columns][bins.place[columns] < bins.n_dense]):
+            start, end = bins.starts[k:k + 2]
+            at = block.dense[k].take(rows) + node * (end - start)
+            part[:, start:end] = np.bincount(at, weight, len(nodes) * (end - start)).reshape(len(nodes), -1)
+        if len(block.row):
+            where, weights = np.full(len(block.key), -1, np.int64), np.zeros(len(block.key))
+            where[rows], weights[rows] = node * n_sparse, weight
+            at = where.take(block.row)
+            inside = np.flatnonzero(at >= 0)
+            at = at.take(inside) + block.bin.take(inside)
+            part[:, bins.dense_end:-1] = np.bincount(at, weights.take(block.row.take(inside)), len(nodes) * n_sparse).reshape(len(nodes), -1)
+        done += len(nodes)
+    return sums.astype(np.int64)
+
+
+def complete(sums: np.ndarray, bins: Bins) -> np.ndarray:
+    """Add the rows without a value to the bin of zero of each sparse feature."""
+    starts = bins.starts[bins.n_dense:-1]
+    if len(starts):
+        sums[..., starts + bins.zero[bins.n_dense:]] += sums[..., -1:] - np.add.reduceat(sums[..., :-1], starts, axis=-1)
+    return sums
+
+
+def best_split(sums: np.ndarray, bins: Bins, ends: np.ndarray, feature: np.ndarray, leaf_rows: int) -> tuple | None:
+    """``feature, last bin to the left, gain`` and the left side's rows and gradient; null if no split helps.
+
+    ``ends`` are the bins after which a node may be split, each of the ``feature`` beside it.
+    """
+    n, total = sums[:, -1]
+    left = np.cumsum(sums[:, :-1], axis=1)
+    before = np.concatenate([np.zeros((2, 1)), left], axis=1)[:, bins.starts[:-1]]
+    rows, gradient = left[:, ends] - before[:, feature]
+    fits = np.flatnonzero((rows >= leaf_rows) & (n - rows >= leaf_rows))
+    if not len(fits):
+        return None
+    rows, gradient = rows[fits], gradient[fits]
+    gain = gradient ** 2 / rows + (total - gradient) ** 2 / (n - rows) - total ** 2 / n
+    k = int(np.argmax(gain))
+    if gain[k] <= 1e-6:
+        return None
+    at = fits[k]
+    return (int(bins.order[feature[at]]), int(ends[at] - bins.starts[feature[at]]), float(gain[k])), rows[k], gradient[k]
+
+
+class BoostedTrees:
+    """A fitted model: for each tree and node the feature and its highest value to the left, or the value of a leaf."""
+
+    SCHEMA = "tree int, node int, feature int, cut double, gain double, value double"
+
+    def __init__(self, nodes: list[tuple]):
+        self.nodes = nodes
+
+    @staticmethod
+    def of(start: float, trees: Sequence[Tree], bins: Bins) -> BoostedTrees:
+        # The log-odds to start from are a tree of a single leaf.
+        nodes = [(0, 0, None, None, None, start)]
+        for k, tree in enumerate(trees, 1):
+            nodes += [(k, node, f, float(bins.cuts[f][last]), gain, None) for node, (f, last, gain) in tree.splits.items()]
+            nodes += [(k, node, None, None, None, float(value)) for node, value in tree.values.items()]
+        return BoostedTrees(nodes)
+
+    @property
+    def n_trees(self) -> int:
+        return max(n[0] for n in self.nodes)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        spark.createDataFrame(self.nodes, self.SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> BoostedTrees:
+        return BoostedTrees([tuple(r) for r in spark.read.schema(BoostedTrees.SCHEMA).parquet(path).orderBy("tree", "node").collect()])
+
+    def arrays(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Feature (-1: leaf), cut and value by tree and node."""
+        shape = self.n_trees + 1, max(n[1] for n in self.nodes) + 1
+        feature, cut, value = np.full(shape, -1), np.zeros(shape), np.zeros(shape)
+        for tree, node, f, c, _, v in self.nodes:
+            if f is None:
+                value[tree, node] = v
+            else:
+                feature[tree, node], cut[tree, node] = f, c
+        return feature, cut, value
+
+
+def log_odds(models: dict[str, BoostedTrees], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The columns to ``keep`` and, by name, each model's log-odds of a click."""
+    parts = {name: model.arrays() for name, model in models.items()}
+    used = np.unique(np.concatenate([p[0].ravel() for p in parts.values()] + [np.array([-1])]))
+    shared = rows.sparkSession.sparkContext.broadcast((used, [(np.searchsorted(used, f), c, v) for f, c, v in parts.values()]))
+    names = [*keep, *models]
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used, models = shared.value
+        for whole in batches:
+            for start in range(0, whole.num_rows, CHUNK_ROWS):
+                batch = whole.slice(start, CHUNK_ROWS)
+                row, column, value = entries(batch.column(len(keep)))
+                place = np.minimum(np.searchsorted(used, column), len(used) - 1)
+                known = used[place] == column
+                table = np.zeros((len(used), batch.num_rows))
+                # Missing numbers are in the last bin.
+                table[place[known], row[known]] = np.where(np.isnan(value[known]), np.inf, value[known])
+                found, each = [], np.arange(batch.num_rows)
+                for feature, cut, leaf in models:
+                    tree, node = np.arange(len(feature))[:, None], np.zeros((len(feature), batch.num_rows), np.int64)
+                    while (inner := feature[tree, node] > 0).any():
+                        right = table[feature[tree, node], each] > cut[tree, node]
+                        node = np.where(inner, 2 * node + 1 + right, node)
+                    found.append(pa.array(leaf[tree, node].sum(axis=0)))
+                yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], *found], names)
+
+    opened = open_vectors(rows, keep)
+    types = [f"{c} {opened.schema[c].dataType.simpleString()}" for c in keep]
+    return opened.mapInArrow(score, ", ".join([*types, *(f"{name} double" for name in models)]))
+
+
+@dataclass
+class Fitted:
+    """A model with the trees up to its lowest held-out loss."""
+    model: BoostedTrees
+    loss: float | None
+
+
+def boost(rows: DataFrame, held_out: Sequence[int | None], shares: Sequence[float], n: int, settings: Settings,
+          max_trees: int) -> list[Fitted]:
+    """One model per fold ``held_out``, fitted on the ``n`` rows of the other folds (null: on all rows).
+
+    A model on all rows gets as many trees as serve the first model best.
+    ``shares`` are the click shares of the rows that each model is fitted on.
+    """
+    context = rows.sparkSession.sparkContext
+    rows = open_vectors(rows, ["instance_id", "click", "fold"])
+    bins = find_bins(rows, n, settings.bins)
+    blocks = to_blocks(rows, bins, n)
+    shared = context.broadcast(bins)
+    shares = [min(max(s, 1e-6), 1 - 1e-6) for s in shares]
+    starts = [float(np.log(s / (1 - s))) for s in shares]
+    models: list[list[Tree]] = [[] for _ in held_out]
+    losses: list[list[float]] = [[] for _ in held_out]
+    scale, active, before = Scale.fitting(n), list(range(len(held_out))), None
+    # Log-odds of every row by every model, beside the blocks.
+    odds = one_by_one(blocks.map(lambda b: np.repeat(np.array(starts)[:, None], len(b.key), axis=1)))
+    may_end = np.setdiff1d(np.arange(bins.end), bins.starts[1:] - 1)
+    owner = np.searchsorted(bins.starts, may_end, side="right") - 1
+
+    def add_trees(trees: dict[int, Tree]):
+        def add(pair):
+            block, odds = pair
+            for m, tree in trees.items():
+                for node, held in block.nodes(shared.value, tree, np.arange(len(block.key))).items():
+                    odds[m][held] += tree.values[node]
+            return odds
+        return add
+
+    def held_out_losses(block: Block, odds: np.ndarray) -> np.ndarray:
+        """Sums as whole numbers, so that their order doesn't matter."""
+        found = []
+        for m, fold in enumerate(held_out):
+            rows = np.flatnonzero(block.fold == fold) if fold is not None else []
+            found.append(np.rint(np.logaddexp(0, np.where(block.click[rows] == 1, -1, 1) * odds[m][rows]) * (1 << 30)).sum() if len(rows) else 0)
+        return np.array([found, [0 if f is None else (block.fold == f).sum() for f in held_out]], np.int64)
+
+    def summed(trees: dict[int, Tree], wanted: dict[int, list[int]], columns: np.ndarray, turn: int, with_loss: bool):
+        def sums(pairs):
+            total = None
+            for block, odds in pairs:
+                found = node_sums(block, odds, shared.value, held_out, trees, wanted, columns, drawn(block.key, settings, turn), scale)
+                loss = held_out_losses(block, odds) if with_loss else 0
+                total = (found, loss) if total is None else (total[0] + found, total[1] + loss)
+            return [total] if total else []
+        parts = blocks.zip(odds).mapPartitions(sums)
+        # Few results are added up here, many by tasks first.
+        found = parts.treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]), 1 if parts.getNumPartitions() <= 32 else 2)
+        return found
+
+    def split(sums: np.ndarray, ends: np.ndarray, features: np.ndarray) -> tuple | None:
+        return best_split(complete(scale.apart(sums), bins), bins, ends, features, settings.leaf_rows)
+
+    with ThreadPoolExecutor(8) as pool:
+        for turn in range(max_trees + 1):
+            columns = np.flatnonzero(np.random.default_rng((settings.seed, turn)).random(len(bins.cuts)) < settings.column_share)
+            usable = np.isin(owner, bins.place[columns])
+            ends, features = may_end[usable], owner[usable]
+            trees, known = {m: Tree() for m in active}, {}
+            wanted = {m: [0] for m in active}
+            for level in range(settings.depth):
+                found, loss = summed(trees, wanted, columns, turn, level == 0)
+                if level == 0 and turn:
+                    for m in active:
+                        if held_out[m] is not None:
+                            losses[m].append(loss[0][m] / (1 << 30) / max(loss[1][m], 1))
+                    going = [m for m in active if held_out[m] is not None and turn - 1 - int(np.argmin(losses[m])) < settings.patience]
+                    if not going or turn == max_trees:
+                        active = []
+                        break
+                    active = [m for m in active if m in going or held_out[m] is None]
+                level_sums = dict(zip(((m, k) for m, nodes in wanted.items() for k in nodes), found))
+                for (m, k), sums in list(level_sums.items()):
+                    if k and (m, (k - 1) // 2) in known:
+                        level_sums[m, k + 1 if k % 2 else k - 1] = known[m, (k - 1) // 2] - sums
+                known = {at: sums for at, sums in level_sums.items() if at[0] in active}
+                splits = dict(zip(known, pool.map(lambda sums: split(sums, ends, features), known.values())))
+                wanted = {}
+                for (m, k), best in splits.items():
+                    n_rows, gradient = scale.apart(known[m, k][-1])
+                    sides = {k: (n_rows, gradient)}
+                    if best:
+                        trees[m].splits[k] = best[0]
+                        sides = {2 * k + 1: best[1:], 2 * k + 2: (n_rows - best[1], gradient - best[2])}
+                        # Only the smaller side is summed; the other is what remains.
+                        wanted.setdefault(m, []).append(min(sides, key=lambda s: sides[s][0]))
+                        trees[m].values.pop(k, None)
+                    for s, (size, slope) in sides.items():
+                        trees[m].values[s] = settings.rate * slope / scale.unit / max(size, 1) / (shares[m] * (1 - shares[m]))
+                if not wanted:
+                    break
+            if not active:
+                break
+            for m in active:
+                models[m].append(trees[m])
+            if before:
+                before.unpersist()
+            before, odds = odds, one_by_one(blocks.zip(odds).map(add_trees({m: trees[m] for m in active})))
+            if turn % 20 == 19:
+                odds.checkpoint()
+    for held in (odds, before, blocks):
+        if held:
+            held.unpersist()
+    best = [int(np.argmin(x)) + 1 if x else None for x in losses]
+    return [Fitted(BoostedTrees.of(s, trees[:b or best[0]], bins), float(min(x)) if x else None)
+            for s, trees, b, x in zip(starts, models, best, losses)]

@@ -1,0 +1,43 @@
+"""Boosted trees over sparse vectors: cost follows the values held, and the rows' order doesn't matter."""
+
+from dataclasses import replace
+
+from pyspark.ml.linalg import SparseVector
+from pyspark.sql import functions as F
+
+from clickscope.operators import boosting, model
+
+FEATURES = 100_000
+
+
+def made_up_rows(spark):
+    """Clicks that follow one rare feature and one number, among many features that hold nothing."""
+    rows = []
+    for i in range(1500):
+        rare, number = i % 25 == 0, i * 7919 % 100
+        click = int(rare or (number > 70 and i % 3 > 0))
+        held = {0: float(number), 1000 + i * 31 % 90_000: 1.0} | ({99_999: 2.0} if rare else {})
+        rows.append((i, click, i // 5 % 5, SparseVector(FEATURES, held)))
+    return spark.createDataFrame(rows, ["instance_id", "click", "fold", "features"])
+
+
+def test_many_empty_features_are_no_burden(spark):
+    rows = made_up_rows(spark)
+    found = model.fit(rows, [0, None], 12)
+    assert found[0].n_train + found[0].n_valid == found[1].n_train == 1500
+    assert found[0].valid_logloss < found[0].base_logloss
+    assert {n[2] for n in found[1].model.nodes if n[2] is not None} >= {0, 99_999}
+    # The stored trees give the loss that was found while fitting.
+    scored = model.click_probability(found[0].model, rows.where("fold = 0"), ["click"])
+    loss = scored.agg(F.avg(-F.log(F.when(F.col("click") == 1, F.col("prob")).otherwise(1 - F.col("prob"))))).first()[0]
+    assert abs(loss - found[0].valid_logloss) < 1e-6
+    again = model.fit(rows.orderBy(F.desc("instance_id")).repartition(3), [0, None], 12)
+    assert [r.model.nodes for r in again] == [r.model.nodes for r in found]
+
+
+def test_fitting_waits_for_a_lower_loss(spark):
+    # Clicks without any pattern, so that hardly a tree helps.
+    rows = made_up_rows(spark).withColumn("click", F.pmod(F.xxhash64("instance_id"), F.lit(2)).cast("int"))
+    patient, hasty = (boosting.boost(rows, [0], [0.5], 1500, replace(model.SETTINGS, patience=p), 15)[0] for p in (15, 1))
+    assert patient.loss <= hasty.loss and patient.model.n_trees >= hasty.model.n_trees
+    assert patient.model.nodes[:len(hasty.model.nodes)] == hasty.model.nodes
